@@ -1,0 +1,27 @@
+"""Joins against dimensions whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def fits_in_rows(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    The count stops after ``max_rows + 1`` rows, so the check stays cheap even
+    when the answer is no.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def sized(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``dim`` with a broadcast hint if it is proven small, else unchanged.
+
+    Beyond the bound the join stays a shuffle join, where adaptive execution
+    splits skewed partitions of the large side.
+    """
+    return F.broadcast(dim) if fits_in_rows(dim, max_rows) else dim

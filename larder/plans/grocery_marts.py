@@ -324,6 +324,8 @@ aisle_map AS (SELECT DISTINCT aisle_id, department_id FROM clean_products)
 """
 
 _DIM_CTES = _CLEAN_CTES + """,
+dim_departments AS (
+  SELECT department_id, trim(department, ' ') AS department_name FROM clean_departments),
 dim_aisles AS (
   SELECT a.aisle_id, trim(a.aisle, ' ') AS aisle_name, m.department_id
   FROM clean_aisles a LEFT JOIN aisle_map m ON a.aisle_id = m.aisle_id),

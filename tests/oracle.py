@@ -12,13 +12,17 @@ import duckdb
 import pandas as pd
 
 
-def duck(base: str, sql: str) -> pd.DataFrame:
+def _connect(base: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(base, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    return con
+
+
+def duck(base: str, sql: str) -> pd.DataFrame:
+    return _connect(base).execute(sql).fetchdf()
 
 
 def _norm(v):
@@ -65,8 +69,7 @@ def spark_rows(df) -> list[tuple]:
 
 
 def duck_rows(base: str, sql: str) -> list[tuple]:
-    pdf = duck(base, sql)
-    return rows_of(pdf.astype(object).itertuples(index=False, name=None))
+    return rows_of(_connect(base).execute(sql).fetchall())
 
 
 def assert_matches(df, base: str, sql: str):

@@ -282,3 +282,24 @@ def require_passing(results: DataFrame) -> None:
     if failed:
         raise TestsFailed("; ".join(f"{r.table_name}.{r.column_name} {r.test}: {r.failures}"
                                     for r in failed))
+
+
+# --------------------------------------------------------------------------
+# History of metric reports
+# --------------------------------------------------------------------------
+
+def stamp_report(report: DataFrame, run_ts: Column) -> DataFrame:
+    """A metric report with the run time in front, ready to append to a history."""
+    return report.select(run_ts.alias("run_ts"), "table_name", "check_name", "metric_value")
+
+
+def history_with_deltas(history: DataFrame) -> DataFrame:
+    """Each metric's change since the previous run of the same check (NULL at first).
+
+    The window is per check, so it holds one row per run of one metric.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("table_name", "check_name").orderBy("run_ts")
+    return history.select("run_ts", "table_name", "check_name", "metric_value",
+                          (F.col("metric_value") - F.lag("metric_value").over(w)).alias("delta"))

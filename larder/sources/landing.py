@@ -26,41 +26,49 @@ def read_csv_as_text(spark: SparkSession, paths: str | Sequence[str],
 
     Quoted values may hold commas, doubled quotes and newlines.
     """
-    return (spark.read.schema(text_schema(columns))
+    raw = csv_text_reader(spark.read, columns).csv(paths if isinstance(paths, str) else list(paths))
+    return restore_empty_strings(raw, columns)
+
+
+# Spark turns every value equal to ``nullValue`` into NULL, so a quoted empty
+# field is first read as this marker and then turned back into ''.
+EMPTY_MARKER = "\u0001"
+
+
+def csv_text_reader(reader, columns: Sequence[str]):
+    """CSV reader options for all-text landing (batch or stream reader)."""
+    return (reader.schema(text_schema(columns))
             .option("header", True)
             .option("encoding", "UTF-8")
             .option("multiLine", True)
             .option("quote", '"')
             .option("escape", '"')
             .option("nullValue", "")
-            .option("emptyValue", "")
+            .option("emptyValue", EMPTY_MARKER)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "FAILFAST")
-            .csv(paths if isinstance(paths, str) else list(paths)))
+            .option("mode", "FAILFAST"))
+
+
+def restore_empty_strings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.select(*[F.when(F.col(c) == F.lit(EMPTY_MARKER), F.lit("")).otherwise(F.col(c))
+                       .alias(c) for c in columns])
 
 
 def read_tsv_as_text(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str],
                      null_token: str = "\\N") -> DataFrame:
     """Headered, unquoted tab-separated text (gzip or plain); ``null_token`` becomes NULL.
 
-    Quoting is off, so quote characters and padding stay as they are. The
-    null token is compared exactly and every other value, including the empty
-    string, is kept.
+    Lines are split on tabs exactly, so quotes, padding and empty strings stay
+    as written. Each file's header line (the column names joined by tabs) is
+    dropped.
     """
-    raw = (spark.read.schema(text_schema(columns))
-           .option("header", True)
-           .option("sep", "\t")
-           .option("encoding", "UTF-8")
-           .option("quote", "\u0000")
-           .option("nullValue", "\u0001unused")
-           .option("emptyValue", "")
-           .option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False)
-           .option("mode", "FAILFAST")
-           .csv(paths if isinstance(paths, str) else list(paths)))
-    return raw.select(*[F.when(F.col(c) == F.lit(null_token), F.lit(None).cast("string"))
-                        .otherwise(F.col(c)).alias(c) for c in columns])
+    header = "\t".join(columns)
+    lines = (spark.read.option("lineSep", "\n").text(paths if isinstance(paths, str) else list(paths))
+             .where(F.col("value") != F.lit(header)))
+    fields = F.split(F.col("value"), "\t", -1)
+    return lines.select(*[F.when(fields[i] == F.lit(null_token), F.lit(None).cast("string"))
+                          .otherwise(fields[i]).alias(c) for i, c in enumerate(columns)])
 
 
 def with_load_metadata(df: DataFrame, load_id: str, loaded_at: Column | datetime) -> DataFrame:

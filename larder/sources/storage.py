@@ -103,3 +103,13 @@ def read_versioned(spark: SparkSession, table_root: str, schema: str | None = No
             raise FileNotFoundError(table_root)
         return spark.createDataFrame([], schema)
     return spark.read.parquet(folder)
+
+
+def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
+
+    Dynamic partition overwrite: folders for values absent from ``df`` stay
+    as they are, so a batch rewrites just the dates it touches.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))

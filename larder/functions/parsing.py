@@ -47,14 +47,20 @@ def lenient_decimal(c: str | Column) -> Column:
     return F.when(t.rlike(DECIMAL_SHAPE), t.try_cast("double"))
 
 
+def _or_stop(parsed: Column, col: Column, message: str, kind: str) -> Column:
+    """``parsed``, or NULL for NULL input; any other unparsed value stops the job.
+
+    ``coalesce`` evaluates the parse once and reaches ``raise_error`` only for
+    rows it could not parse.
+    """
+    stop = F.raise_error(F.concat(F.lit(message), col)).cast(kind)
+    return F.coalesce(parsed, F.when(col.isNotNull(), stop))
+
+
 def strict_int(c: str | Column, what: str = "value") -> Column:
     """Integer text as int; NULL stays NULL and anything else stops the job."""
     col = _col(c)
-    parsed = lenient_int(col)
-    return (F.when(col.isNull(), F.lit(None).cast("int"))
-            .when(parsed.isNotNull(), parsed)
-            .otherwise(F.raise_error(F.concat(F.lit(f"malformed integer in {what}: "),
-                                              col)).cast("int")))
+    return _or_stop(lenient_int(col), col, f"malformed integer in {what}: ", "int")
 
 
 def strict_double_or_nan_null(c: str | Column, what: str = "value") -> Column:
@@ -64,24 +70,16 @@ def strict_double_or_nan_null(c: str | Column, what: str = "value") -> Column:
     """
     col = _col(c)
     t = trim_spaces(col)
-    is_nan_word = F.lower(t).isin(*NAN_WORDS)
     parsed = F.when(t.rlike(LOOSE_DECIMAL_SHAPE), t.try_cast("double"))
-    return (F.when(col.isNull() | is_nan_word, F.lit(None).cast("double"))
-            .when(parsed.isNotNull(), parsed)
-            .otherwise(F.raise_error(F.concat(F.lit(f"malformed number in {what}: "),
-                                              col)).cast("double")))
+    usable = F.when(~F.lower(t).isin(*NAN_WORDS), col)
+    return _or_stop(parsed, usable, f"malformed number in {what}: ", "double")
 
 
 def strict_int_or_nan_null(c: str | Column, what: str = "value") -> Column:
     """Integer text as int, with NULL and not-a-number text giving NULL."""
     col = _col(c)
-    t = trim_spaces(col)
-    is_nan_word = F.lower(t).isin(*NAN_WORDS)
-    parsed = lenient_int(col)
-    return (F.when(col.isNull() | is_nan_word, F.lit(None).cast("int"))
-            .when(parsed.isNotNull(), parsed)
-            .otherwise(F.raise_error(F.concat(F.lit(f"malformed integer in {what}: "),
-                                              col)).cast("int")))
+    usable = F.when(~F.lower(trim_spaces(col)).isin(*NAN_WORDS), col)
+    return _or_stop(lenient_int(col), usable, f"malformed integer in {what}: ", "int")
 
 
 def gap_days(c: str | Column, sentinels: tuple[str, ...] = ("nan", "null", ""),

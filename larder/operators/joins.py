@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.staging import stage
+
 # Largest dimension, in rows, that is shipped whole to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -19,9 +21,12 @@ def fits_in_rows(df: DataFrame, max_rows: int) -> bool:
 
 
 def sized(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint if it is proven small, else unchanged.
+    """``dim`` staged once, with a broadcast hint if it is proven small.
 
+    The dimension is computed a single time into the shared checkpoint
+    folder; the bounded count then reads that copy, and so does the join.
     Beyond the bound the join stays a shuffle join, where adaptive execution
     splits skewed partitions of the large side.
     """
-    return F.broadcast(dim) if fits_in_rows(dim, max_rows) else dim
+    staged = stage(dim)
+    return F.broadcast(staged) if fits_in_rows(staged, max_rows) else staged

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import ratio
 from larder.operators.joins import sized
+from larder.operators.staging import stage
 from larder.operators.ranking import top_k, top_k_per_group
 from larder.plans.grocery_clean import CleanLayer
 from larder.plans.grocery_marts import MART_CTES_SQL, Marts
@@ -146,9 +147,13 @@ def product_affinity(lines: DataFrame, min_count: int = 20) -> DataFrame:
     support, confidence (a to b) and lift.
 
     Exact: products in fewer than ``min_count`` orders cannot be in such a
-    pair, so they are removed before the self-join on order id.
+    pair, so they are removed before the self-join on order id. The pairs
+    emitted per basket are those of its frequent products only, each once
+    (``a < b``), and are counted with a map-side partial aggregation.
     """
-    baskets = lines.select("order_id", "product_id").distinct()
+    # The basket set feeds four branches below; it is staged once in the
+    # shared checkpoint folder instead of being recomputed by each of them.
+    baskets = stage(lines.select("order_id", "product_id").distinct())
     n_orders = baskets.agg(F.count_distinct("order_id").alias("n_total"))
     item_orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_item"))
     frequent = item_orders.where(F.col("n_item") >= min_count)
@@ -184,7 +189,10 @@ def reorder_ratio_by_category_from_tables(spark: SparkSession, base: str) -> Dat
 
 
 def category_hierarchy_rollup_from_tables(spark: SparkSession, base: str) -> DataFrame:
-    return category_hierarchy_rollup(Marts(spark, base).fact_order_products())
+    # The fact feeds four aggregations; it is computed once and staged.
+    fact = Marts(spark, base).fact_order_products().select(
+        "department_id", "aisle_id", "product_id", "order_id")
+    return category_hierarchy_rollup(stage(fact))
 
 
 def top_products_per_department_from_tables(spark: SparkSession, base: str) -> DataFrame:

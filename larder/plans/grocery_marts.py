@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import first_band, ratio, round_even, trim_spaces
 from larder.operators.joins import sized
+from larder.operators.staging import stage
 from larder.plans import grocery_clean as gc
 from larder.plans.grocery_clean import CleanLayer
 
@@ -196,7 +197,7 @@ def fact_order_products(lines: DataFrame, products_dim: DataFrame, details: Data
                                 "aisle_id", "department_id")
     joined = (lines
               .join(keyed, "order_id", "left")
-              .join(sized(prods), lines["product_id"] == prods["dim_product_id"], "left"))
+              .join(sized(prods), F.col("product_id") == F.col("dim_product_id"), "left"))
     return joined.select("order_id", F.col("dim_product_id").alias("product_id"),
                          "aisle_id", "department_id", F.col("dim_user_id").alias("user_id"),
                          "time_id", "add_to_cart_order", "reordered")
@@ -234,10 +235,31 @@ def fact_order_lines_keyed(prior_lines: DataFrame, train_lines: DataFrame) -> Da
 # --------------------------------------------------------------------------
 
 class Marts:
-    """The mart models over the raw grocery tables of one folder."""
+    """The mart models over the raw grocery tables of one folder.
+
+    The parsed orders and order lines feed several marts and several joins
+    of one mart, so each is parsed once per ``Marts`` and staged in the
+    shared checkpoint folder on first use.
+    """
 
     def __init__(self, spark: SparkSession, base: str):
         self.clean = CleanLayer(spark, base)
+        self._staged: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build) -> DataFrame:
+        if name not in self._staged:
+            self._staged[name] = stage(build())
+        return self._staged[name]
+
+    def details(self) -> DataFrame:
+        return self._once("order_details", self.clean.order_details)
+
+    def prior_lines(self) -> DataFrame:
+        return self._once("prior_lines", self.clean.prior_lines)
+
+    def lines(self) -> DataFrame:
+        train = self._once("train_lines", self.clean.train_lines)
+        return self.prior_lines().unionByName(train)
 
     def dim_aisles(self) -> DataFrame:
         return dim_aisles(self.clean.aisles(), gc.aisle_department_map(self.clean.products()))
@@ -249,19 +271,19 @@ class Marts:
         return dim_products(gc.product_details(self.clean.products()), self.dim_aisles())
 
     def dim_time(self) -> DataFrame:
-        return dim_time(self.clean.order_details())
+        return dim_time(self.details())
 
     def dim_users(self) -> DataFrame:
-        return dim_users(self.clean.order_details(), self.clean.prior_lines())
+        return dim_users(self.details(), self.prior_lines())
 
     def fact_orders(self) -> DataFrame:
-        details = self.clean.order_details()
+        details = self.details()
         return fact_orders(details, gc.order_sequence(self.clean.orders()),
                            users_with_prior_orders(details), dim_time(details))
 
     def fact_order_products(self) -> DataFrame:
-        details = self.clean.order_details()
-        return fact_order_products(self.clean.lines(), self.dim_products(), details,
+        details = self.details()
+        return fact_order_products(self.lines(), self.dim_products(), details,
                                    users_with_prior_orders(details), dim_time(details))
 
 

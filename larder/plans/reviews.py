@@ -140,3 +140,36 @@ SELECT city, n,
        CASE WHEN n >= 2 AND vx > 0 THEN cxy / vx END AS slope
 FROM g
 """
+
+
+def build_review_insights(spark: SparkSession, reviews: DataFrame, root: str) -> DataFrame:
+    """Write de-duplicated reviews, then the leaderboard and label shares built from them.
+
+    Returns (table_name, row_count) for the three written tables.
+    """
+    from larder.operators.quality import union_all
+    from larder.sources.storage import write_table
+
+    write_table(unique_reviews(reviews), f"{root}/clean_reviews")
+    clean = spark.read.parquet(f"{root}/clean_reviews")
+    write_table(restaurant_leaderboard(clean), f"{root}/restaurant_leaderboard",
+                sort_by=("rank",))
+    write_table(sentiment_distribution(clean), f"{root}/sentiment_distribution",
+                sort_by=("city", "sentiment"))
+    names = ("clean_reviews", "restaurant_leaderboard", "sentiment_distribution")
+    return union_all(spark.read.parquet(f"{root}/{n}").agg(F.count(F.lit(1)).alias("row_count"))
+                     .select(F.lit(n).alias("table_name"), "row_count") for n in names)
+
+
+def review_insights_build_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    from larder.session import new_run_folder
+
+    return build_review_insights(spark, Tables(spark, base)["restaurant_reviews"],
+                                 new_run_folder(spark, "reviews"))
+
+
+REVIEW_INSIGHTS_BUILD_SQL = f"""
+SELECT 'clean_reviews' AS table_name, count(*) AS row_count FROM {_UNIQUE_SQL}
+UNION ALL SELECT 'restaurant_leaderboard', count(*) FROM ({RESTAURANT_LEADERBOARD_SQL})
+UNION ALL SELECT 'sentiment_distribution', count(*) FROM ({SENTIMENT_DISTRIBUTION_SQL})
+"""

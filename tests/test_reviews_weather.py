@@ -47,3 +47,10 @@ def test_truncated_bodies_are_quarantined(spark):
     assert [r.temperature_2m for r in flat] == [1.5, None]
     assert [r.precipitation for r in flat] == [0.0, None]
     assert sorted(r.payload_id for r in wx.quarantined_payloads(df).collect()) == [2, 3, 4]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_review_job_writes_three_tables(spark, scale):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_matches(rv.review_insights_build_from_tables(spark, base), base,
+                   rv.REVIEW_INSIGHTS_BUILD_SQL)

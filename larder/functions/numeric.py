@@ -34,3 +34,9 @@ def first_band(value: Column, bands: Sequence[tuple[float, str]], default: str)
         cond = value >= F.lit(bound)
         out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
     return F.lit(default) if out is None else out.otherwise(F.lit(default))
+
+
+def is_finite(c: str | Column) -> Column:
+    """True for a value that is neither NULL, NaN nor infinite."""
+    col = _col(c).cast("double")
+    return col.isNotNull() & ~F.isnan(col) & (F.abs(col) != F.lit(float("inf")))

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import (
-    gap_days,
     is_blank,
+    lenient_decimal,
     lenient_int,
     strict_int,
     trim_lower,
@@ -27,6 +27,8 @@ from larder.functions import (
 from larder.sources import Tables
 
 EVAL_SETS = ("prior", "train", "test")
+# Gap text meaning "no previous order" (compared trimmed and lower-cased).
+GAP_SENTINELS = ("nan", "null", "")
 
 
 # --------------------------------------------------------------------------
@@ -57,20 +59,29 @@ def clean_products(raw: DataFrame) -> DataFrame:
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:
-    """Leniently parsed orders with a known set; out-of-range values and repeats stay."""
-    dow = lenient_int("order_dow")
+    """Leniently parsed orders with a known set; out-of-range values and repeats stay.
+
+    Text is parsed once in a first projection; the weekday name and the gap
+    rules then read the typed columns, so no value is parsed twice.
+    """
+    gap_text = trim_spaces("days_since_prior_order")
     typed = raw.select(
         lenient_int("order_id").alias("order_id"),
         lenient_int("user_id").alias("user_id"),
         trim_lower("eval_set").alias("eval_set"),
         lenient_int("order_number").alias("order_number"),
-        weekday_name(dow).alias("order_dow_name"),
-        dow.alias("order_dow"),
+        lenient_int("order_dow").alias("order_dow"),
         lenient_int("order_hour_of_day").alias("order_hour_of_day"),
-        gap_days("days_since_prior_order").alias("days_since_prior_order"),
+        F.lower(gap_text).isin(*GAP_SENTINELS).alias("_gap_sentinel"),
+        lenient_decimal("days_since_prior_order").alias("_gap"),
     )
-    return typed.where(F.col("order_id").isNotNull() & F.col("user_id").isNotNull()
-                       & F.col("eval_set").isin(*EVAL_SETS))
+    gap = (F.when(F.col("_gap_sentinel") | (F.col("_gap") == 0), F.lit(None).cast("double"))
+           .otherwise(F.col("_gap")))
+    return (typed.where(F.col("order_id").isNotNull() & F.col("user_id").isNotNull()
+                        & F.col("eval_set").isin(*EVAL_SETS))
+            .select("order_id", "user_id", "eval_set", "order_number",
+                    weekday_name("order_dow").alias("order_dow_name"), "order_dow",
+                    "order_hour_of_day", gap.alias("days_since_prior_order")))
 
 
 def clean_order_lines(raw: DataFrame, table: str = "order_products") -> DataFrame:

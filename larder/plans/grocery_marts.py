@@ -311,6 +311,12 @@ def dim_users_from_tables(spark: SparkSession, base: str) -> DataFrame:
     return Marts(spark, base).dim_users()
 
 
+def dim_users_title_case_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    """The customer dimension with Title Case segment and tier labels, for reports."""
+    m = Marts(spark, base)
+    return dim_users(m.details(), m.prior_lines(), SEGMENT_LABELS_TITLE, TIER_LABELS_TITLE)
+
+
 def fact_orders_from_tables(spark: SparkSession, base: str) -> DataFrame:
     return Marts(spark, base).fact_orders()
 

@@ -61,3 +61,44 @@ def build_vehicle_warehouse(spark: SparkSession, csv_paths, root: str,
     return union_all(df.agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("table_name"), "row_count")
                      for name, df in objects)
+
+
+def vehicle_test_suite(raw: DataFrame) -> DataFrame:
+    """The declared vehicle column tests with failure counts and verdicts."""
+    clean = v.clean_vehicles(raw)
+    return run_suite({"clean_vehicles": clean, "cylinders_by_origin": v.cylinders_by_origin(clean)},
+                     VEHICLE_TESTS)
+
+
+def vehicle_test_suite_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    from larder.sources import Tables
+
+    return vehicle_test_suite(Tables(spark, base)["cars"])
+
+
+# Failures per declared vehicle test: NULL counts, and distinct values outside
+# the accepted lists.
+VEHICLE_TEST_SUITE_SQL = f"""
+WITH c AS ({v.CLEAN_VEHICLES_SQL}), m AS ({v.CYLINDERS_BY_ORIGIN_SQL})
+SELECT 'clean_vehicles' AS table_name, col AS column_name, 'not_null' AS test,
+       'warn' AS severity, n AS failures, CASE WHEN n = 0 THEN 'pass' ELSE 'warn' END AS status
+FROM (SELECT 'mpg' AS col, count(*) FILTER (WHERE mpg IS NULL) AS n FROM c
+      UNION ALL SELECT 'cylinders', count(*) FILTER (WHERE cylinders IS NULL) FROM c
+      UNION ALL SELECT 'displacement', count(*) FILTER (WHERE displacement IS NULL) FROM c
+      UNION ALL SELECT 'weight', count(*) FILTER (WHERE weight IS NULL) FROM c
+      UNION ALL SELECT 'acceleration', count(*) FILTER (WHERE acceleration IS NULL) FROM c
+      UNION ALL SELECT 'model_year', count(*) FILTER (WHERE model_year IS NULL) FROM c
+      UNION ALL SELECT 'origin', count(*) FILTER (WHERE origin IS NULL) FROM c)
+UNION ALL
+SELECT t, col, 'accepted_values', 'warn', n, CASE WHEN n = 0 THEN 'pass' ELSE 'warn' END
+FROM (SELECT 'clean_vehicles' AS t, 'cylinders' AS col,
+             count(DISTINCT cylinders) FILTER (WHERE cylinders NOT IN (3, 4, 5, 6, 8)) AS n FROM c
+      UNION ALL SELECT 'clean_vehicles', 'origin',
+             count(DISTINCT origin) FILTER (WHERE origin NOT IN ('usa', 'europe', 'japan')) FROM c
+      UNION ALL SELECT 'cylinders_by_origin', 'origin',
+             count(DISTINCT origin) FILTER (WHERE origin NOT IN ('usa', 'europe', 'japan')) FROM m)
+UNION ALL
+SELECT 'cylinders_by_origin', 'origin', 'not_null', 'warn', n,
+       CASE WHEN n = 0 THEN 'pass' ELSE 'warn' END
+FROM (SELECT count(*) FILTER (WHERE origin IS NULL) AS n FROM m)
+"""

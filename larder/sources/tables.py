@@ -23,7 +23,7 @@ SPREAD_MIN_BYTES = 2 * 1024 * 1024
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, path)["orders"]``."""
 
-    def __init__(self, spark: SparkSession, base: str, spread: bool = True):
+    def __init__(self, spark: SparkSession, base: str, spread: bool = False):
         self.spark = spark
         self.base = base.rstrip("/")
         self.spread = spread
@@ -43,7 +43,7 @@ class Tables:
         if not self.spread:
             return df
         parallelism = self.spark.sparkContext.defaultParallelism
-        if self._bytes(path) >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < parallelism:
+        if df.rdd.getNumPartitions() < parallelism and self._bytes(path) >= SPREAD_MIN_BYTES:
             return df.repartition(parallelism, *df.columns)
         return df
 

@@ -47,17 +47,21 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder for job output, read from ``spark.checkpoint.dir``.
 
     A cluster names this folder. Only when it is unset (a local session, as in
-    tests) does this create a fresh local folder and register it.
+    tests) does this create a fresh local folder and register it with the
+    session's context.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     root = tempfile.mkdtemp(prefix="larder-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    try:
+        spark.conf.set("spark.checkpoint.dir", root)
+    except Exception:
+        # Some sessions refuse to change core settings at run time; the
+        # context's checkpoint folder set above is then the record.
+        pass
+    return (spark.sparkContext.getCheckpointDir() or root).rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:

@@ -237,9 +237,10 @@ def fact_order_lines_keyed(prior_lines: DataFrame, train_lines: DataFrame) -> Da
 class Marts:
     """The mart models over the raw grocery tables of one folder.
 
-    The parsed orders and order lines feed several marts and several joins
-    of one mart, so each is parsed once per ``Marts`` and staged in the
-    shared checkpoint folder on first use.
+    The parsed orders feed several marts and several joins of one mart (user
+    keys, time keys, the order join itself), so they are parsed once per
+    ``Marts`` and staged in the shared scratch folder on first use. Order
+    lines are read once per mart and stream straight into their joins.
     """
 
     def __init__(self, spark: SparkSession, base: str):
@@ -255,11 +256,10 @@ class Marts:
         return self._once("order_details", self.clean.order_details)
 
     def prior_lines(self) -> DataFrame:
-        return self._once("prior_lines", self.clean.prior_lines)
+        return self.clean.prior_lines()
 
     def lines(self) -> DataFrame:
-        train = self._once("train_lines", self.clean.train_lines)
-        return self.prior_lines().unionByName(train)
+        return self.clean.lines()
 
     def dim_aisles(self) -> DataFrame:
         return dim_aisles(self.clean.aisles(), gc.aisle_department_map(self.clean.products()))

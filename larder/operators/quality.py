@@ -268,7 +268,7 @@ def run_suite(tables: dict[str, DataFrame], tests: Sequence[ColumnTest]) -> Data
                           status.alias("status"))
 
 
-class TestsFailed(RuntimeError):
+class DeclaredTestsFailed(RuntimeError):
     """Raised when a gated step finds failing declared tests."""
 
 
@@ -280,7 +280,7 @@ def require_passing(results: DataFrame) -> None:
     failed = results.where(F.col("status") == "fail").select("table_name", "column_name", "test",
                                                              "failures").limit(50).collect()
     if failed:
-        raise TestsFailed("; ".join(f"{r.table_name}.{r.column_name} {r.test}: {r.failures}"
+        raise DeclaredTestsFailed("; ".join(f"{r.table_name}.{r.column_name} {r.test}: {r.failures}"
                                     for r in failed))
 
 

@@ -133,9 +133,8 @@ def orphan_count(child: DataFrame, child_key: Column, parent: DataFrame,
 
 def check_row_count(raw: DataFrame, clean: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Verdict on the share of rows lost between two layers."""
-    a = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
-    b = clean.agg(F.count(F.lit(1)).alias("clean_rows"))
-    both = a.crossJoin(b)  # two one-row aggregates side by side
+    both = raw.agg(F.count(F.lit(1)).alias("raw_rows"),
+                   clean.agg(F.count(F.lit(1))).scalar().alias("clean_rows"))
     diff = F.col("raw_rows") - F.col("clean_rows")
     share = F.try_divide(diff.cast("double"), F.col("raw_rows").cast("double"))
     return both.select(

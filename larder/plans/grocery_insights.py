@@ -120,13 +120,12 @@ def orders_by_day_hour(orders: DataFrame) -> DataFrame:
                          & F.col("order_hour_of_day").between(0, 23))
     cells = valid.groupBy("order_dow", "order_hour_of_day").agg(
         F.count_distinct("order_id").alias("n_orders"))
-    total = valid.agg(F.count_distinct("order_id").alias("total"))
+    total = valid.agg(F.count_distinct("order_id")).scalar()
     order = Window.orderBy(F.col("n_orders").desc(), F.col("order_dow").asc(),
                            F.col("order_hour_of_day").asc())
-    return (cells.crossJoin(total)  # attaches the one-row total
-            .select("order_dow", "order_hour_of_day", F.col("n_orders").cast("bigint"),
-                    ratio("n_orders", "total").alias("share"),
-                    F.row_number().over(order).cast("int").alias("rank")))
+    return cells.select("order_dow", "order_hour_of_day", F.col("n_orders").cast("bigint"),
+                        ratio(F.col("n_orders"), total).alias("share"),
+                        F.row_number().over(order).cast("int").alias("rank"))
 
 
 def repeat_customer_share(orders: DataFrame) -> DataFrame:
@@ -135,11 +134,10 @@ def repeat_customer_share(orders: DataFrame) -> DataFrame:
     repeaters = (pairs.groupBy("user_id").agg(F.count_distinct("order_id").alias("n"))
                  .where(F.col("n") >= 2).select("user_id"))
     repeat = (pairs.join(repeaters, "user_id", "left_semi")
-              .agg(F.count_distinct("order_id").alias("repeat_orders")))
-    total = pairs.agg(F.count_distinct("order_id").alias("total_orders"))
-    return (total.crossJoin(repeat)  # two one-row aggregates side by side
-            .select(F.col("total_orders").cast("bigint"), F.col("repeat_orders").cast("bigint"),
-                    ratio("repeat_orders", "total_orders").alias("repeat_share")))
+              .agg(F.count_distinct("order_id")).scalar())
+    totals = pairs.agg(F.count_distinct("order_id").cast("bigint").alias("total_orders"))
+    return (totals.select("total_orders", repeat.cast("bigint").alias("repeat_orders"))
+            .withColumn("repeat_share", ratio("repeat_orders", "total_orders")))
 
 
 def product_affinity(lines: DataFrame, min_count: int = 20) -> DataFrame:
@@ -154,7 +152,7 @@ def product_affinity(lines: DataFrame, min_count: int = 20) -> DataFrame:
     # The basket set feeds four branches below; it is staged once in the
     # shared checkpoint folder instead of being recomputed by each of them.
     baskets = stage(lines.select("order_id", "product_id").distinct())
-    n_orders = baskets.agg(F.count_distinct("order_id").alias("n_total"))
+    n_orders = baskets.agg(F.count_distinct("order_id")).scalar()
     item_orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_item"))
     frequent = item_orders.where(F.col("n_item") >= min_count)
     kept = baskets.join(sized(frequent.select("product_id")), "product_id", "left_semi")
@@ -165,9 +163,8 @@ def product_affinity(lines: DataFrame, min_count: int = 20) -> DataFrame:
              .where(F.col("pair_orders") >= min_count))
     na = frequent.select(F.col("product_id").alias("product_a"), F.col("n_item").alias("n_a"))
     nb = frequent.select(F.col("product_id").alias("product_b"), F.col("n_item").alias("n_b"))
-    joined = (pairs.join(sized(na), "product_a").join(sized(nb), "product_b")
-              .crossJoin(n_orders))  # attaches the one-row order total
-    n_ab, n_all = F.col("pair_orders").cast("double"), F.col("n_total").cast("double")
+    joined = pairs.join(sized(na), "product_a").join(sized(nb), "product_b")
+    n_ab, n_all = F.col("pair_orders").cast("double"), n_orders.cast("double")
     return joined.select(
         "product_a", "product_b", F.col("pair_orders").cast("bigint"),
         (n_ab / n_all).alias("support"),

@@ -57,11 +57,11 @@ def outcome_rate_by_group(reviews: DataFrame, group: str = "city", poor_at_most:
     kept = rated(reviews).withColumn("poor", F.col("rating") <= poor_at_most)
     per = kept.groupBy(group).agg(F.count(F.lit(1)).alias("n_reviews"),
                                   F.count_if("poor").alias("n_poor"))
-    overall = kept.agg(ratio(F.count_if("poor"), F.count(F.lit(1))).alias("overall_rate"))
-    return (per.crossJoin(overall)  # attaches the one-row overall share
-            .select(group, "n_reviews", "n_poor", ratio("n_poor", "n_reviews").alias("poor_rate"),
-                    "overall_rate",
-                    (ratio("n_poor", "n_reviews") - F.col("overall_rate")).alias("rate_diff")))
+    overall = kept.agg(ratio(F.count_if("poor"), F.count(F.lit(1)))).scalar()
+    return (per.select(group, "n_reviews", "n_poor",
+                       ratio("n_poor", "n_reviews").alias("poor_rate"),
+                       overall.alias("overall_rate"))
+            .withColumn("rate_diff", F.col("poor_rate") - F.col("overall_rate")))
 
 
 def measure_correlation(reviews: DataFrame, group: str = "city") -> DataFrame:

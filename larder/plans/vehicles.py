@@ -68,12 +68,12 @@ def _rule_conditions() -> dict[str, F.Column]:
 def dq_vehicle_summary(raw: DataFrame, vehicles: DataFrame) -> DataFrame:
     """One row: row counts, NULL-horsepower share and the seven rule counters."""
     rules = _rule_conditions()
-    raw_count = raw.agg(F.count(F.lit(1)).alias("row_count_raw"))
-    clean = vehicles.agg(
+    raw_count = raw.agg(F.count(F.lit(1))).scalar()
+    both = vehicles.agg(
+        raw_count.alias("row_count_raw"),
         F.count(F.lit(1)).alias("row_count_clean"),
         F.count_if(F.col("horsepower").isNull()).alias("null_hp"),
         *[F.count_if(rules[r]).alias(r) for r in RULES])
-    both = raw_count.crossJoin(clean)  # two one-row aggregates side by side
     pct = F.try_divide(F.col("null_hp").cast("double") * 100.0,
                        F.col("row_count_clean").cast("double"))
     return both.select(

@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(root: str, layer: str, name: str) -> str:
@@ -113,3 +114,23 @@ def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
+
+
+def recreate_and_append(spark: SparkSession, path: str, schema: str,
+                        batches: list[DataFrame]) -> DataFrame:
+    """Replace the table at ``path`` with an empty typed table, then append batches.
+
+    Each batch is matched to the table's columns by position and cast to
+    their types, as an ``INSERT ... SELECT`` into a freshly created table
+    would do. Returns the table as stored.
+    """
+    empty = spark.createDataFrame([], schema)
+    empty.write.mode("overwrite").parquet(path)
+    fields = empty.schema.fields
+    for batch in batches:
+        if len(batch.columns) != len(fields):
+            raise ValueError(f"batch has {len(batch.columns)} columns, table has {len(fields)}")
+        typed = batch.select(*[F.col(f"`{src}`").cast(f.dataType).alias(f.name)
+                               for src, f in zip(batch.columns, fields)])
+        typed.write.mode("append").parquet(path)
+    return spark.read.schema(empty.schema).parquet(path)

@@ -60,3 +60,18 @@ def test_standardize_names_types_and_defaults(spark):
 def test_vehicle_spec_keeps_every_row(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert st.standardize_table_from_tables(spark, base).count() == Tables(spark, base)["cars"].count()
+
+
+def test_recreate_and_append_matches_columns_by_position(spark, tmp_path):
+    from larder.sources.storage import recreate_and_append
+
+    # made-up metric batches with their own column names
+    a = spark.createDataFrame([("aisles", "volume", 1, 134)], "t string, c string, k int, v long")
+    b = spark.createDataFrame([("orders", "ids", 0, 2.5)], "x string, y string, z int, w double")
+    path = str(tmp_path / "metrics")
+    schema = "table_name string, check_name string, is_critical int, metric_value double"
+    out = recreate_and_append(spark, path, schema, [a, b])
+    assert sorted(tuple(r) for r in out.collect()) == [("aisles", "volume", 1, 134.0),
+                                                       ("orders", "ids", 0, 2.5)]
+    again = recreate_and_append(spark, path, schema, [b])
+    assert again.count() == 1

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from larder.operators.staging import stage
+
+# Working column that tells rows apart, whatever their ids are.
+ROW = "_corpus_row"
 # Texts that are Python objects at the same time; a batch may hold more rows.
 SLICE_ROWS = 1000
 
@@ -49,6 +53,10 @@ def map_texts(docs: DataFrame, keep: Sequence[str | Column], compute: Callable[.
                 columns += [pa.array(v, f.type) for v, f in zip(made, list(arrow)[n:])]
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
-    inputs = docs.select(*keep, column.cast("binary").alias("_text"),
-                         *(c.alias(f"_also{i}") for i, c in enumerate(also)))
-    return inputs.mapInArrow(run, schema)
+    inputs = docs.select(*keep, column.cast("binary"), *also)
+    return inputs.toDF(*(f"c{i}" for i in range(n + 1 + len(also)))).mapInArrow(run, schema)
+
+
+def with_row_number(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number for each row in column ROW, so that later joins find the row again."""
+    return stage(docs.withColumn(ROW, F.monotonically_increasing_id()), "documents")

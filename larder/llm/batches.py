@@ -14,8 +14,9 @@ from larder.operators.staging import stage
 
 # Working column that tells rows apart, whatever their ids are.
 ROW = "_corpus_row"
-# Texts that are Python objects at the same time; a batch may hold more rows.
+# Texts that are Python objects at the same time, and rows of a batch between the JVM and Python.
 SLICE_ROWS = 1000
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def content_key(text: str | Column = "text") -> Column:
@@ -32,7 +33,13 @@ def map_texts(docs: DataFrame, keep: Sequence[str | Column], compute: Callable[.
     null), then a list for each column in ``also``. It returns one list for
     each column that ``added`` declares. With ``explode`` it first returns, for
     each new row, the position of the row it comes from.
+
+    Whole texts are long, so the session's Arrow batches are kept to
+    SLICE_ROWS rows from here on.
     """
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_ROWS)) <= SLICE_ROWS:
+        conf.set(BATCH_ROWS, SLICE_ROWS)
     column = F.col(text) if isinstance(text, str) else text
     kept = docs.select(*keep).schema
     new = StructType.fromDDL(added)

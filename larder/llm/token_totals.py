@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.batches import map_texts
 from larder.llm.tokens import ChunkEncoder
+from larder.operators.staging import stage
 
 GROUP = ["source", "lang", "version"]
 ENTRY = "doc_id long, source string, lang string, version string, tokens long, sign int"
@@ -82,8 +83,8 @@ class TokenLedger:
         """
         if batch in self.committed():
             return False
-        latest = self._count(changes.where("doc_id is not null")).groupBy("doc_id").agg(
-            F.max(F.struct("seq", "op", "source", "lang", "counted")).alias("now"))
+        latest = stage(self._count(changes.where("doc_id is not null")).groupBy("doc_id").agg(
+            F.max(F.struct("seq", "op", "source", "lang", "counted")).alias("now")), "counted")
         names = F.array(*map(F.lit, self.tokenizers))
         fresh = latest.where("now.op <> 'delete'").select(
             "doc_id", "now.source", "now.lang", F.explode(F.arrays_zip(names.alias("version"), F.col("now.counted").alias("tokens"))).alias("c")).select(

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from larder.functions.text import trim_spaces
 
-# Text shapes accepted as numbers, checked after trimming U+0020 spaces.
-INT_SHAPE = r"^[+-]?[0-9]+$"
-DECIMAL_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# Text shapes accepted as numbers, checked after trimming U+0020 spaces. ``\z`` is the
+# end of the text, where ``$`` would also allow a line break.
+INT_SHAPE = r"^[+-]?[0-9]+\z"
+DECIMAL_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Decimal text as it appears in landed CSVs: "18", "18.5", ".5", "18.".
-LOOSE_DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+LOOSE_DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Words that spell not-a-number in landed numeric text (compared lower-cased).
 NAN_WORDS = ("nan",)
 
@@ -82,22 +83,6 @@ def strict_int_or_nan_null(c: str | Column, what: str = "value") -> Column:
     return _or_stop(lenient_int(col), usable, f"malformed integer in {what}: ", "int")
 
 
-def gap_days(c: str | Column, sentinels: tuple[str, ...] = ("nan", "null", ""),
-             zero_is_null: bool = True) -> Column:
-    """Day gap text as double, with sentinels, non-numbers and (optionally) 0 as NULL.
-
-    A same-day order has a gap of 0; leaving it out keeps it from pulling the
-    mean gap between distinct shopping days down.
-    """
-    col = _col(c)
-    t = trim_spaces(col)
-    value = lenient_decimal(col)
-    out = F.when(F.lower(t).isin(*sentinels), F.lit(None).cast("double")).otherwise(value)
-    if zero_is_null:
-        out = F.when(value == 0, F.lit(None).cast("double")).otherwise(out)
-    return out
-
-
 def is_blank(c: str | Column) -> Column:
     """NULL, or empty after removing U+0020 spaces at both ends."""
     col = _col(c)

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.operators.staging import stage
+
 
 def _attrs_equal(a: Column, b: Column, attrs: Sequence[str]) -> Column:
     cond = F.lit(True)
@@ -69,13 +71,13 @@ def dense_number(values: DataFrame, column: str, name: str = "id",
 
     The values are range-partitioned and sorted, each partition numbers its
     own rows, and a tiny table of per-partition counts supplies the offsets.
-    The sorted values are checkpointed first, so both passes see the same
+    The sorted values are stored first, so both passes see the same
     partitioning. No task ever holds more than one range.
     """
     distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
     ranged = (distinct.repartitionByRange(partitions, column) if partitions
               else distinct.repartitionByRange(column)).sortWithinPartitions(column)
-    staged = ranged.withColumn("_part", F.spark_partition_id()).checkpoint()
+    staged = stage(ranged.withColumn("_part", F.spark_partition_id()))
     local = staged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(column)))
     counts = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -19,8 +19,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.joins import sized
-
 METRIC_COLUMNS = ("table_name", "check_name", "is_critical", "metric_value", "description")
 
 
@@ -56,11 +54,6 @@ def scalar_metric(table_name: str, value: DataFrame, metric: Metric) -> DataFram
     return wide_to_metric_rows(table_name, value, [metric])
 
 
-def count_rows_as_metric(df: DataFrame) -> DataFrame:
-    """A one-row frame with the row count of ``df`` in column ``m0``."""
-    return df.agg(F.count(F.lit(1)).cast("double").alias("m0"))
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     frames = list(frames)
     out = frames[0]
@@ -98,7 +91,7 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame,
     """Child keys with no parent row, once per child row; NULL child keys are exempt."""
     keys = parent.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
     return (child.where(F.col(column).isNotNull())
-            .join(sized(keys), F.col(column) == F.col("_parent_key"), "left_anti")
+            .join(keys, F.col(column) == F.col("_parent_key"), "left_anti")
             .select(F.col(column).alias("from_field")))
 
 
@@ -113,7 +106,7 @@ def check_domain_table(df: DataFrame, column: str, domain: DataFrame,
     """Values of ``column`` missing from a lookup table, with their row counts."""
     keys = domain.select(F.col(domain_column).alias("_domain_key")).distinct()
     return (df.where(F.col(column).isNotNull())
-            .join(sized(keys), F.col(column) == F.col("_domain_key"), "left_anti")
+            .join(keys, F.col(column) == F.col("_domain_key"), "left_anti")
             .groupBy(F.col(column).alias("value_field"))
             .agg(F.count(F.lit(1)).alias("n_records")))
 
@@ -127,7 +120,7 @@ def orphan_count(child: DataFrame, child_key: Column, parent: DataFrame,
     """
     keys = parent.select(parent_key.alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
     probe = child.select(child_key.alias("_fk"))
-    return (probe.join(sized(keys), F.col("_fk") == F.col("_pk"), "left_anti")
+    return (probe.join(keys, F.col("_fk") == F.col("_pk"), "left_anti")
             .agg(F.count(F.lit(1)).cast("double").alias("m0")))
 
 
@@ -209,10 +202,6 @@ class ColumnTest:
     severity: str = "error"
 
 
-SUITE_COLUMNS = ("table_name string, column_name string, test string, severity string, "
-                 "failures bigint, status string")
-
-
 def run_suite(tables: dict[str, DataFrame], tests: Sequence[ColumnTest]) -> DataFrame:
     """Evaluate declared tests; one row per test with its failure count and verdict.
 
@@ -277,7 +266,7 @@ def require_passing(results: DataFrame) -> None:
     Only the failing rows (at most one per declared test) reach the driver.
     """
     failed = results.where(F.col("status") == "fail").select("table_name", "column_name", "test",
-                                                             "failures").limit(50).collect()
+                                                             "failures").collect()
     if failed:
         raise DeclaredTestsFailed("; ".join(f"{r.table_name}.{r.column_name} {r.test}: {r.failures}"
                                     for r in failed))

@@ -14,6 +14,7 @@ from larder.functions import lenient_int, trim_spaces
 from larder.functions.parsing import DECIMAL_SHAPE
 from larder.operators import quality as q
 from larder.operators.quality import ColumnTest, ThresholdRule
+from larder.operators.staging import stage
 from larder.plans import grocery_clean as gc
 from larder.plans.grocery_clean import CleanLayer
 from larder.plans.grocery_marts import MART_CTES_SQL, Marts
@@ -59,13 +60,13 @@ def check_row_count_from_tables(spark: SparkSession, base: str,
 
 # Expected text shapes of the raw order columns (full match, untrimmed).
 ORDER_TEXT_RULES = (
-    ThresholdRule("order_id", r"^[0-9]+$"),
-    ThresholdRule("user_id", r"^[0-9]+$"),
-    ThresholdRule("eval_set", r"^(prior|train|test)$"),
-    ThresholdRule("order_number", r"^[0-9]+$"),
-    ThresholdRule("order_dow", r"^[0-6]$"),
-    ThresholdRule("order_hour_of_day", r"^([01][0-9]|2[0-3])$"),
-    ThresholdRule("days_since_prior_order", r"^([0-9]+\.[0-9]+|nan)$"),
+    ThresholdRule("order_id", r"^[0-9]+\z"),
+    ThresholdRule("user_id", r"^[0-9]+\z"),
+    ThresholdRule("eval_set", r"^(prior|train|test)\z"),
+    ThresholdRule("order_number", r"^[0-9]+\z"),
+    ThresholdRule("order_dow", r"^[0-6]\z"),
+    ThresholdRule("order_hour_of_day", r"^([01][0-9]|2[0-3])\z"),
+    ThresholdRule("days_since_prior_order", r"^([0-9]+\.[0-9]+|nan)\z"),
 )
 
 
@@ -198,9 +199,15 @@ def grocery_test_suite_from_tables(spark: SparkSession, base: str) -> DataFrame:
     """Every declared column test of the clean and mart layers with its verdict."""
     from larder.plans.grocery_audit import mart_frames
 
-    clean = q.run_suite(clean_frames(spark, base), CLEAN_TESTS)
-    marts = q.run_suite(mart_frames(spark, base), MART_TESTS)
-    return clean.unionByName(marts)
+    # Several tests read each mart, so the marts are computed once and stored.
+    marts = {name: stage(df) for name, df in mart_frames(spark, base).items()}
+    return q.run_suite(clean_frames(spark, base), CLEAN_TESTS).unionByName(q.run_suite(marts, MART_TESTS))
+
+
+def grocery_clean_test_results_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    """The declared tests of the clean layer with failures and severity, for a dashboard."""
+    results = q.run_suite(clean_frames(spark, base), CLEAN_TESTS)
+    return results.select("table_name", "column_name", "test", "failures", "severity")
 
 
 # --------------------------------------------------------------------------

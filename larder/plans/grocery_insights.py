@@ -15,16 +15,20 @@ Plan choices for large data:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.functions import ratio
-from larder.operators.joins import sized
+from larder.functions import ratio, utc_date
+from larder.operators.quality import union_all
 from larder.operators.staging import stage
 from larder.operators.ranking import top_k, top_k_per_group
 from larder.plans.grocery_clean import CleanLayer
 from larder.plans.grocery_marts import MART_CTES_SQL, Marts
 from larder.plans import grocery_clean as gc
+from larder.sources import Tables
+
+# Products of a basket that are paired with all the others in one task.
+BASKET_PART = 1_000
 
 
 def top_reordered_products(fact: DataFrame, products_dim: DataFrame, k: int = 10) -> DataFrame:
@@ -33,54 +37,60 @@ def top_reordered_products(fact: DataFrame, products_dim: DataFrame, k: int = 10
                    .groupBy("product_id")
                    .agg(F.coalesce(F.sum("reordered"), F.lit(0)).cast("bigint").alias("reorders"),
                         F.count(F.lit(1)).alias("lines")))
-    best = top_k(per_product, [F.col("reorders").desc(), F.col("product_id").asc()], k)
+    # At most k rows, so they may be shipped to every task; stored because two joins read them.
+    best = F.broadcast(stage(top_k(per_product, [F.col("reorders").desc(), F.col("product_id").asc()], k)))
     names = (products_dim.where(F.col("product_name").isNotNull())
+             .join(best, "product_id", "left_semi")
              .groupBy("product_id").agg(F.min("product_name").alias("product_name")))
-    # ``best`` holds at most k rows, so it is the side shipped to every task.
-    return (names.join(F.broadcast(best), "product_id", "right")
+    return (best.join(names, "product_id", "left")
             .select("rank", "product_id", "product_name", "reorders", "lines",
                     ratio("reorders", "lines").alias("reorder_ratio")))
 
 
 def reorder_ratio_by_category(fact: DataFrame) -> DataFrame:
-    """Reorder ratio per (department, aisle), per department and overall."""
-    finest = (fact.groupBy("department_id", "aisle_id")
-              .agg(F.count(F.lit(1)).alias("lines"),
-                   F.coalesce(F.sum("reordered"), F.lit(0)).alias("reorders")))
-    rolled = (finest.rollup("department_id", "aisle_id")
-              .agg(F.sum("lines").alias("lines"), F.sum("reorders").alias("reorders"),
-                   F.grouping_id().alias("gid")))
-    level = (F.when(F.col("gid") == 0, "aisle").when(F.col("gid") == 1, "department")
-             .otherwise("overall"))
-    return rolled.select(level.alias("level"), "department_id", "aisle_id",
-                         F.col("lines").cast("bigint"), F.col("reorders").cast("bigint"),
-                         ratio("reorders", "lines").alias("reorder_ratio"))
+    """Reorder ratio per (department, aisle), per department and overall.
+
+    The overall row is there even when the fact has no lines; its ratio is then NULL.
+    """
+    # One row per aisle, which the two upper levels read again.
+    finest = stage(fact.groupBy("department_id", "aisle_id")
+                   .agg(F.count(F.lit(1)).alias("lines"),
+                        F.coalesce(F.sum("reordered"), F.lit(0)).alias("reorders")))
+    keys = ("department_id", "aisle_id")
+    parts = []
+    for level, by in (("aisle", keys), ("department", keys[:1]), ("overall", ())):
+        sums = finest.groupBy(*by).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+                                         for c in ("lines", "reorders")])
+        parts.append(sums.select(F.lit(level).alias("level"), *_keys_or_null(fact, keys, by), "lines",
+                                 "reorders", ratio("reorders", "lines").alias("reorder_ratio")))
+    return union_all(parts)
+
+
+def _keys_or_null(fact: DataFrame, keys, by) -> list[Column]:
+    """``keys`` in their types in ``fact``, with NULL for those outside ``by``."""
+    types = dict(fact.select(*keys).dtypes)
+    return [(F.col(c) if c in by else F.lit(None)).cast(types[c]).alias(c) for c in keys]
 
 
 def category_hierarchy_rollup(fact: DataFrame) -> DataFrame:
     """Line and distinct-order totals at every level of department > aisle > product.
 
-    Each level is one aggregation with a single distinct column; distinct
-    orders cannot be summed across levels, so levels are not derived from
-    one another.
+    Lines are counted once per order and product. Each level then sums those
+    counts per order from the level below, so an order stands once in every
+    group and distinct orders are plain row counts.
     """
-    levels = (("all", ()), ("department", ("department_id",)),
-              ("aisle", ("department_id", "aisle_id")),
-              ("product", ("department_id", "aisle_id", "product_id")))
     keys = ("department_id", "aisle_id", "product_id")
-    types = dict(fact.select(*keys).dtypes)
+    per_order = stage(fact.groupBy(*keys, "order_id").agg(F.count(F.lit(1)).alias("lines")))
     parts = []
-    for name, by in levels:
-        agg = fact.groupBy(*by).agg(F.count(F.lit(1)).alias("lines"),
-                                    F.count_distinct("order_id").alias("orders"))
-        parts.append(agg.select(F.lit(name).alias("level"),
-                                *[(F.col(c) if c in by else F.lit(None)).cast(types[c]).alias(c)
-                                  for c in keys],
-                                "lines", "orders"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for depth, level in ((3, "product"), (2, "aisle"), (1, "department"), (0, "all")):
+        by = keys[:depth]
+        if depth < 3:
+            per_order = per_order.groupBy(*by, "order_id").agg(F.sum("lines").alias("lines"))
+        totals = per_order.groupBy(*by).agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+                                            F.count("order_id").alias("orders"))
+        parts.append(totals.select(F.lit(level).alias("level"), *_keys_or_null(fact, keys, by),
+                                   "lines", "orders"))
+    return union_all(parts)
 
 
 def top_products_per_department(fact: DataFrame, k: int = 3) -> DataFrame:
@@ -147,7 +157,9 @@ def product_affinity(lines: DataFrame, min_count: int = 20) -> DataFrame:
     Exact: products in fewer than ``min_count`` orders cannot be in such a
     pair, so they are removed before the self-join on order id. The pairs
     emitted per basket are those of its frequent products only, each once
-    (``a < b``), and are counted with a map-side partial aggregation.
+    (``a < b``), and are counted with a map-side partial aggregation. A large
+    basket is paired in parts: each holds some of its products as ``a`` and
+    all of them as ``b``.
     """
     # The basket set feeds four branches below; it is staged once in the
     # shared checkpoint folder instead of being recomputed by each of them.
@@ -155,15 +167,20 @@ def product_affinity(lines: DataFrame, min_count: int = 20) -> DataFrame:
     n_orders = baskets.agg(F.count_distinct("order_id")).scalar()
     item_orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_item"))
     frequent = item_orders.where(F.col("n_item") >= min_count)
-    kept = baskets.join(sized(frequent.select("product_id")), "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+    kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
+    parts = kept.groupBy("order_id").agg(
+        F.ceil(F.count(F.lit(1)) / BASKET_PART).cast("int").alias("parts"))
+    kept = stage(kept.join(parts, "order_id"))
+    a = kept.select("order_id", F.pmod(F.hash("product_id"), F.col("parts")).alias("part"),
+                    F.col("product_id").alias("product_a"))
+    b = kept.select("order_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                    F.col("product_id").alias("product_b"))
+    pairs = (a.join(b, ["order_id", "part"]).where(F.col("product_a") < F.col("product_b"))
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("pair_orders"))
              .where(F.col("pair_orders") >= min_count))
     na = frequent.select(F.col("product_id").alias("product_a"), F.col("n_item").alias("n_a"))
     nb = frequent.select(F.col("product_id").alias("product_b"), F.col("n_item").alias("n_b"))
-    joined = pairs.join(sized(na), "product_a").join(sized(nb), "product_b")
+    joined = pairs.join(na, "product_a").join(nb, "product_b")
     n_ab, n_all = F.col("pair_orders").cast("double"), n_orders.cast("double")
     return joined.select(
         "product_a", "product_b", F.col("pair_orders").cast("bigint"),
@@ -172,6 +189,27 @@ def product_affinity(lines: DataFrame, min_count: int = 20) -> DataFrame:
         (n_ab * n_all / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"))
 
 
+def product_reorder_intervals(lines: DataFrame, checkouts: DataFrame) -> DataFrame:
+    """Per product, the days that customers let pass before they buy it again.
+
+    Buying days are distinct (user, product, date), so repeated lines and
+    checkouts don't count twice, and the window over a user's product holds at
+    most one row per day.
+    """
+    placed = (checkouts.where(F.col("user_id").isNotNull() & F.col("ordered_at").isNotNull())
+              .select("order_id", "user_id", utc_date("ordered_at").alias("day")).distinct())
+    days = (lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id")
+            .join(placed, "order_id").select("user_id", "product_id", "day").distinct())
+    earlier = F.lag("day").over(Window.partitionBy("user_id", "product_id").orderBy("day"))
+    gaps = days.withColumn("gap", F.date_diff("day", earlier)).where(F.col("gap").isNotNull())
+    # Summed per user first: a product that everybody buys again is spread over its users.
+    return (gaps.groupBy("product_id", "gap", "user_id").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("product_id").agg(
+                F.count_distinct("user_id").alias("n_users"), F.sum("n").alias("n_intervals"),
+                (F.sum(F.col("gap") * F.col("n")) / F.sum("n")).alias("mean_days"),
+                F.percentile("gap", F.lit(0.5), F.col("n")).alias("median_days")))
+
+
 # --------------------------------------------------------------------------
 # Over a folder of raw tables
 # --------------------------------------------------------------------------
@@ -186,10 +224,7 @@ def reorder_ratio_by_category_from_tables(spark: SparkSession, base: str) -> Dat
 
 
 def category_hierarchy_rollup_from_tables(spark: SparkSession, base: str) -> DataFrame:
-    # The fact feeds four aggregations; it is computed once and staged.
-    fact = Marts(spark, base).fact_order_products().select(
-        "department_id", "aisle_id", "product_id", "order_id")
-    return category_hierarchy_rollup(stage(fact))
+    return category_hierarchy_rollup(Marts(spark, base).fact_order_products())
 
 
 def top_products_per_department_from_tables(spark: SparkSession, base: str) -> DataFrame:
@@ -209,6 +244,10 @@ def repeat_customer_share_from_tables(spark: SparkSession, base: str) -> DataFra
     return repeat_customer_share(CleanLayer(spark, base).orders())
 
 
+def product_reorder_intervals_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return product_reorder_intervals(CleanLayer(spark, base).lines(), Tables(spark, base)["checkouts"])
+
+
 def product_affinity_from_tables(spark: SparkSession, base: str) -> DataFrame:
     return product_affinity(CleanLayer(spark, base).prior_lines())
 
@@ -306,3 +345,13 @@ SELECT p.product_a, p.product_b, p.pair_orders,
        CAST(p.pair_orders AS DOUBLE) * n.n / (CAST(ia.c AS DOUBLE) * ib.c) AS lift
 FROM p, n, i ia, i ib WHERE ia.product_id = p.product_a AND ib.product_id = p.product_b
 """
+
+PRODUCT_REORDER_INTERVALS_SQL = f"""
+WITH l AS ({gc.CLEAN_ORDER_PRODUCTS_PRIOR_SQL} UNION ALL {gc.CLEAN_ORDER_PRODUCTS_TRAIN_SQL}),
+d AS (SELECT DISTINCT c.user_id, l.product_id, CAST(c.ordered_at AS DATE) AS day
+      FROM l JOIN checkouts c ON c.order_id = l.order_id WHERE c.user_id IS NOT NULL),
+g AS (SELECT *, day - lag(day) OVER (PARTITION BY user_id, product_id ORDER BY day) AS gap FROM d)
+SELECT product_id, count(DISTINCT user_id) AS n_users, count(*) AS n_intervals, avg(gap) AS mean_days,
+       median(gap) AS median_days
+FROM g WHERE gap IS NOT NULL GROUP BY product_id
+"""

@@ -11,10 +11,11 @@ Plan shape, chosen for large data:
   holding a large share of the rows over many tasks.
 - The line fact attaches the user and time keys to *orders* first, then joins
   the lines once to that keyed order table.
-- The small lists (time of week, aisles, products) are broadcast only after a
-  bounded row count proves them small; otherwise the join stays a shuffle join
-  and adaptive execution splits skewed partitions, such as the paper bag that
-  sits in most baskets.
+- The small lists (time of week, products) are stored once and read by every
+  mart that needs them. Spark knows the size of a stored table and broadcasts it
+  only below its threshold; otherwise the join stays a shuffle join and adaptive
+  execution splits skewed partitions, such as the paper bag that sits in most
+  baskets.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions import first_band, ratio, round_even, trim_spaces
-from larder.operators.joins import sized
 from larder.operators.staging import stage
 from larder.plans import grocery_clean as gc
 from larder.plans.grocery_clean import CleanLayer
@@ -72,7 +72,7 @@ def _is_weekend(dow):
 
 def dim_aisles(aisles: DataFrame, aisle_map: DataFrame) -> DataFrame:
     """Each clean aisle with its trimmed name and every department it maps to."""
-    return (aisles.join(sized(aisle_map), on="aisle_id", how="left")
+    return (aisles.join(aisle_map, on="aisle_id", how="left")
             .select("aisle_id", trim_spaces("aisle").alias("aisle_name"), "department_id"))
 
 
@@ -84,7 +84,7 @@ def dim_departments(departments: DataFrame) -> DataFrame:
 def dim_products(details: DataFrame, aisles_dim: DataFrame) -> DataFrame:
     """Products with the department of their aisle (not the product's own)."""
     aisle_departments = aisles_dim.select("aisle_id", "department_id")
-    return (details.join(sized(aisle_departments), on="aisle_id", how="left")
+    return (details.join(aisle_departments, on="aisle_id", how="left")
             .select("product_id", trim_spaces("product_name").alias("product_name"),
                     "aisle_id", "department_id"))
 
@@ -174,7 +174,7 @@ def _keyed_orders(details: DataFrame, known_users: DataFrame, time_dim: DataFram
     times = time_dim.select("order_dow", "order_hour_of_day", "time_id")
     return (details
             .join(users, details["user_id"] == users["dim_user_id"], "left")
-            .join(sized(times), ["order_dow", "order_hour_of_day"], "left"))
+            .join(times, ["order_dow", "order_hour_of_day"], "left"))
 
 
 def fact_orders(details: DataFrame, sequence: DataFrame, known_users: DataFrame,
@@ -197,7 +197,7 @@ def fact_order_products(lines: DataFrame, products_dim: DataFrame, details: Data
                                 "aisle_id", "department_id")
     joined = (lines
               .join(keyed, "order_id", "left")
-              .join(sized(prods), F.col("product_id") == F.col("dim_product_id"), "left"))
+              .join(prods, F.col("product_id") == F.col("dim_product_id"), "left"))
     return joined.select("order_id", F.col("dim_product_id").alias("product_id"),
                          "aisle_id", "department_id", F.col("dim_user_id").alias("user_id"),
                          "time_id", "add_to_cart_order", "reordered")
@@ -238,8 +238,9 @@ class Marts:
     """The mart models over the raw grocery tables of one folder.
 
     The parsed orders feed several marts and several joins of one mart (user
-    keys, time keys, the order join itself), so they are parsed once per
-    ``Marts`` and staged in the shared scratch folder on first use. Order
+    keys, time keys, the order join itself), and so do the product and time
+    dimensions. They are computed once per ``Marts`` and staged in the shared
+    scratch folder on first use. Order
     lines are read once per mart and stream straight into their joins.
     """
 
@@ -268,10 +269,11 @@ class Marts:
         return dim_departments(self.clean.departments())
 
     def dim_products(self) -> DataFrame:
-        return dim_products(gc.product_details(self.clean.products()), self.dim_aisles())
+        return self._once("dim_products", lambda: dim_products(
+            gc.product_details(self.clean.products()), self.dim_aisles()))
 
     def dim_time(self) -> DataFrame:
-        return dim_time(self.details())
+        return self._once("dim_time", lambda: dim_time(self.details()))
 
     def dim_users(self) -> DataFrame:
         return dim_users(self.details(), self.prior_lines())
@@ -279,12 +281,12 @@ class Marts:
     def fact_orders(self) -> DataFrame:
         details = self.details()
         return fact_orders(details, gc.order_sequence(self.clean.orders()),
-                           users_with_prior_orders(details), dim_time(details))
+                           users_with_prior_orders(details), self.dim_time())
 
     def fact_order_products(self) -> DataFrame:
         details = self.details()
         return fact_order_products(self.lines(), self.dim_products(), details,
-                                   users_with_prior_orders(details), dim_time(details))
+                                   users_with_prior_orders(details), self.dim_time())
 
 
 def dim_aisles_from_tables(spark: SparkSession, base: str) -> DataFrame:

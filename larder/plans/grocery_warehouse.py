@@ -2,14 +2,18 @@
 
 Order of work, with each layer written before the next reads it:
 
-1. the ten clean models are written (replacing earlier versions);
-2. the clean layer's declared tests run over the written tables; a failing
-   error-severity test stops the build before any mart is touched;
-3. the marts are built from the *written* clean tables and stored sorted on
-   their first column (range-partitioned, then sorted within partitions, so
-   readers can skip row groups);
-4. the mart tests run; only when they pass is the mart quality report
-   written.
+1. the ten clean models are written (replacing earlier versions), and their
+   declared tests run;
+2. the dimensions are built from the *written* clean tables into a new version
+   folder and tested;
+3. the facts are built from the written dimensions and tested;
+4. the mart quality report is written, and one pointer makes the new version
+   of all marts current.
+
+A failing error-severity test stops the build at that point, and readers keep
+the version that was published last. Marts are stored sorted on their first
+column (range-partitioned, then sorted within partitions), so readers can skip
+row groups.
 
 Reading back written layers cuts the lineage: later steps never recompute the
 clean layer, and a lost executor only costs the stage it was running.
@@ -17,16 +21,21 @@ clean layer, and a lost executor only costs the stage it was running.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.quality import require_passing, run_suite, union_all
+from larder.operators.quality import ColumnTest, require_passing, run_suite, union_all
 from larder.plans import grocery_clean as gc
 from larder.plans import grocery_marts as gm
 from larder.plans.grocery_audit import dq_mart_report
 from larder.plans.grocery_checks import CLEAN_TESTS, MART_TESTS
+from larder.session import new_run_folder
 from larder.sources import Tables
-from larder.sources.storage import table_path, write_table
+from larder.sources.storage import (append_table, current_version, make_current, new_version, publish_views,
+                                    table_path, write_table)
 
 RAW_NAMES = ("departments", "aisles", "products", "grocery_orders", "order_products_prior",
              "order_products_train")
@@ -56,59 +65,83 @@ def _clean_models(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def _mart_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    def clean(name):
-        return spark.read.parquet(table_path(root, "clean", name))
-
-    details = clean("order_details")
-    known_users = gm.users_with_prior_orders(details)
-    aisles_dim = gm.dim_aisles(clean("clean_aisles"), clean("aisle_department_map"))
-    products_dim = gm.dim_products(clean("product_details"), aisles_dim)
-    time_dim = gm.dim_time(details)
-    lines = clean("clean_order_products_prior").unionByName(clean("clean_order_products_train"))
+def _dimensions(clean: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    details = clean["order_details"]
+    aisles_dim = gm.dim_aisles(clean["clean_aisles"], clean["aisle_department_map"])
     return {
         "dim_aisles": aisles_dim,
-        "dim_departments": gm.dim_departments(clean("clean_departments")),
-        "dim_products": products_dim,
-        "dim_time": time_dim,
-        "dim_users": gm.dim_users(details, clean("clean_order_products_prior")),
-        "fact_orders": gm.fact_orders(details, clean("order_sequence"), known_users, time_dim),
-        "fact_order_products": gm.fact_order_products(lines, products_dim, details, known_users,
-                                                      time_dim),
+        "dim_departments": gm.dim_departments(clean["clean_departments"]),
+        "dim_products": gm.dim_products(clean["product_details"], aisles_dim),
+        "dim_time": gm.dim_time(details),
+        "dim_users": gm.dim_users(details, clean["clean_order_products_prior"]),
     }
 
 
-def build_grocery_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> DataFrame:
-    """Run the whole build into ``root``; returns (layer, table_name, row_count)."""
+def _facts(clean: dict[str, DataFrame], dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    details, users = clean["order_details"], dims["dim_users"].select("user_id")
+    lines = clean["clean_order_products_prior"].unionByName(clean["clean_order_products_train"])
+    return {
+        "fact_orders": gm.fact_orders(details, clean["order_sequence"], users, dims["dim_time"]),
+        "fact_order_products": gm.fact_order_products(lines, dims["dim_products"], details, users,
+                                                      dims["dim_time"]),
+    }
+
+
+def stopping_only_on(tests: Sequence[ColumnTest], stops: Collection[tuple[str, str, str]]) -> list[ColumnTest]:
+    """``tests`` where only failures of (table, column, kind) in ``stops`` keep marts from being published."""
+    return [replace(t, severity="error" if (t.table, t.column, t.kind) in stops else "warn") for t in tests]
+
+
+def _test(spark: SparkSession, tables: dict[str, DataFrame], tests: Sequence[ColumnTest], root: str,
+          layer: str, version: str) -> None:
+    """Store the results of ``tests`` under the build's version, then stop the build if one failed."""
+    results = run_suite(tables, tests)
+    path = table_path(root, "tests", layer)
+    append_table(results.withColumn("version", F.lit(version)), path)
+    require_passing(spark.read.parquet(path).where(F.col("version") == version))
+
+
+def build_grocery_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str,
+                            clean_tests: Sequence[ColumnTest] = CLEAN_TESTS,
+                            mart_tests: Sequence[ColumnTest] = MART_TESTS,
+                            database: str | None = None) -> DataFrame:
+    """Run the whole build into ``root``; returns (layer, table_name, row_count).
+
+    With ``database``, its views show the published marts to other sessions.
+    """
+    version = new_version()
     for name, df in _clean_models(raw).items():
         write_table(df, table_path(root, "clean", name))
-    clean_tables = {n: spark.read.parquet(table_path(root, "clean", n)) for n in CLEAN_NAMES}
-    clean_results = run_suite(clean_tables, CLEAN_TESTS)
-    write_table(clean_results, table_path(root, "tests", "clean_layer"))
-    require_passing(spark.read.parquet(table_path(root, "tests", "clean_layer")))
-
-    for name, df in _mart_models(spark, root).items():
-        write_table(df, table_path(root, "mart", name), sort_by=(df.columns[0],))
-    marts = {n: spark.read.parquet(table_path(root, "mart", n)) for n in MART_NAMES}
-    mart_results = run_suite(marts, MART_TESTS)
-    write_table(mart_results, table_path(root, "tests", "mart_layer"))
-    require_passing(spark.read.parquet(table_path(root, "tests", "mart_layer")))
-
-    write_table(dq_mart_report(marts), table_path(root, "mart", "dq_mart_report"),
-                sort_by=("table_name",))
-    written = [("clean", n) for n in CLEAN_NAMES] + [("mart", n) for n in MART_NAMES] + \
-        [("mart", "dq_mart_report")]
+    clean = {n: spark.read.parquet(table_path(root, "clean", n)) for n in CLEAN_NAMES}
+    _test(spark, clean, clean_tests, root, "clean_layer", version)
+
+    folder = f"{table_path(root, 'mart', version)}"
+    marts: dict[str, DataFrame] = {}
+    for build in (lambda: _dimensions(clean), lambda: _facts(clean, marts)):
+        built = build()
+        for name, df in built.items():
+            write_table(df, f"{folder}/{name}", sort_by=(df.columns[0],))
+            marts[name] = spark.read.parquet(f"{folder}/{name}")
+        _test(spark, marts, [t for t in mart_tests if t.table in built], root, "mart_layer", version)
+    write_table(dq_mart_report(marts), f"{folder}/dq_mart_report", sort_by=("table_name",))
+    make_current(spark, f"{root}/mart", version)
+    if database:
+        publish_views(spark, database, {n: f"{folder}/{n}" for n in (*MART_NAMES, "dq_mart_report")})
+    tables = [("clean", n, df) for n, df in clean.items()] + [("mart", n, df) for n, df in marts.items()]
+    tables.append(("mart", "dq_mart_report", published_mart(spark, root, "dq_mart_report")))
     return union_all(
-        spark.read.parquet(table_path(root, layer, name))
-        .agg(F.count(F.lit(1)).alias("row_count"))
+        df.agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
-        for layer, name in written)
+        for layer, name, df in tables)
+
+
+def published_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A mart as the last successful build under ``root`` published it."""
+    return spark.read.parquet(f"{current_version(spark, f'{root}/mart')}/{name}")
 
 
 def grocery_warehouse_build_from_tables(spark: SparkSession, base: str) -> DataFrame:
     """Build the warehouse from the landed raw tables of ``base`` into a new run folder."""
-    from larder.session import new_run_folder
-
     t = Tables(spark, base)
     raw = {n: t[n] for n in RAW_NAMES}
     return build_grocery_warehouse(spark, raw, new_run_folder(spark, "grocery-warehouse"))

@@ -57,6 +57,26 @@ def moving_average(bars: DataFrame, n: int = 7) -> DataFrame:
                        F.count(F.lit(1)).over(w).cast("int").alias("n_bars"))
 
 
+def price_gaps(prices: DataFrame) -> DataFrame:
+    """Runs of UTC hours in which a series has no price point although it has earlier and later ones.
+
+    Points are reduced to distinct hours first, so the window over a series
+    holds a row per hour, however many points and repeated loads there are.
+    """
+    hour = F.floor(F.unix_seconds("price_ts") / 3600)
+    hours = prices.where(F.col("price_ts").isNotNull()).select(*SERIES, hour.alias("hour")).distinct()
+    following = F.lead("hour").over(Window.partitionBy(*SERIES).orderBy("hour"))
+    return (hours.withColumn("next", following).where(F.col("next") > F.col("hour") + 1)
+            .select(*SERIES, F.timestamp_seconds((F.col("hour") + 1) * 3600).alias("gap_start"),
+                    F.timestamp_seconds((F.col("next") - 1) * 3600).alias("gap_end"),
+                    (F.col("next") - F.col("hour") - 1).alias("missing_hours")))
+
+
+def price_series_gaps_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Hours of every coin series that no poll has covered yet."""
+    return price_gaps(Tables(spark, base)["coin_prices"])
+
+
 def period_trend(points: DataFrame) -> DataFrame:
     """Monthly mean price per series and its change from the previous observed month."""
     monthly = (points.withColumn("month", utc_month("price_ts"))
@@ -162,3 +182,12 @@ SELECT coin_id, vs_currency, max(price_ts) AS newest_ts,
          <= 48 * 3600 AS is_fresh
 FROM coin_prices GROUP BY coin_id, vs_currency
 """
+
+PRICE_SERIES_GAPS_SQL = """
+WITH h AS (SELECT DISTINCT coin_id, vs_currency, date_trunc('hour', price_ts) AS hour FROM coin_prices
+           WHERE price_ts IS NOT NULL),
+n AS (SELECT *, lead(hour) OVER (PARTITION BY coin_id, vs_currency ORDER BY hour) AS next FROM h)
+SELECT coin_id, vs_currency, hour + INTERVAL 1 HOUR AS gap_start, next - INTERVAL 1 HOUR AS gap_end,
+       date_diff('hour', hour, next) - 1 AS missing_hours
+FROM n WHERE date_diff('hour', hour, next) > 1
+"""

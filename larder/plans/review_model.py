@@ -16,8 +16,11 @@ from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, St
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.staging import stage
 from larder.plans.reviews import SENTIMENTS, unique_reviews
+from larder.session import new_run_folder
 from larder.sources import Tables
+from larder.sources.storage import write_table
 
 HOLDOUT_MODULUS = 5
 TEXT_FEATURES = 1 << 16
@@ -90,5 +93,9 @@ def holdout_accuracy(reviews: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def review_sentiment_model_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    """A label for every review; the accuracy on the hold-out is written to a metrics table."""
     reviews = Tables(spark, base)["restaurant_reviews"]
-    return predict_sentiment(fit_sentiment_model(reviews), reviews)
+    labelled = stage(predict_sentiment(fit_sentiment_model(reviews), reviews))
+    write_table(holdout_accuracy(reviews, labelled),
+                f"{new_run_folder(spark, 'review-model')}/holdout_accuracy")
+    return labelled

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.parsing import LOOSE_DECIMAL_SHAPE, NAN_WORDS
+from larder.functions.parsing import LOOSE_DECIMAL_SHAPE, NAN_WORDS, lenient_int
 from larder.functions.text import trim_spaces
 from larder.sources import Tables
 
@@ -48,7 +48,7 @@ def _parse(c: Column, kind: str) -> Column:
     if kind == "lower":
         return F.lower(t)
     if kind == "int":
-        return numeric.try_cast("double").try_cast("int")
+        return lenient_int(c)
     if kind == "double":
         return numeric.try_cast("double")
     if kind.startswith("decimal"):

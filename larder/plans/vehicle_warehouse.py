@@ -38,7 +38,7 @@ def build_vehicle_warehouse(spark: SparkSession, csv_paths, root: str,
     """Run the vehicle job into ``root``; returns (table_name, row_count) per object."""
     raw_name = raw_table_name("autompg", "cars")
     raw_path = table_path(root, "raw", raw_name)
-    append_table(read_csv_as_text(spark, csv_paths, v.RAW_VEHICLE_COLUMNS), raw_path)
+    append_table(read_csv_as_text(spark, csv_paths, v.RAW_VEHICLE_COLUMNS, multi_line=True), raw_path)
     raw = spark.read.parquet(raw_path)
     clean_path = table_path(root, "clean", "clean_vehicles")
     write_table(v.clean_vehicles(raw), clean_path)

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from larder.operators.joins import sized
 from larder.operators.latest import latest_per_key
+from larder.session import new_run_folder
 from larder.sources import Tables
 from larder.sources.storage import write_table
 
@@ -36,6 +36,7 @@ BODY_SCHEMA = StructType([
     ])),
 ])
 
+HOURLY_ARRAYS = ("time", "temperature_2m", "precipitation", "weather_code")
 HOURLY_COLUMNS = ("payload_id", "location_id", "fetched_at", "location_name", "latitude",
                   "longitude", "local_ts", "obs_date", "temperature_2m", "precipitation",
                   "weather_code")
@@ -43,39 +44,42 @@ HOURLY_COLUMNS = ("payload_id", "location_id", "fetched_at", "location_name", "l
 
 def _parsed(payloads: DataFrame) -> DataFrame:
     body = F.col("body")
-    is_object = F.json_object_keys(body).isNotNull()
+    # The JSON functions stop after the first value, so text behind it is looked for separately.
+    is_object = (F.json_object_keys(body).isNotNull()
+                 & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+                 & F.rtrim(body, F.lit(" \t\r\n")).endswith("}"))
     return payloads.select("payload_id", "location_id", "fetched_at",
                            F.when(is_object, F.from_json(body, BODY_SCHEMA)).alias("b"))
 
 
-def _valid(parsed: DataFrame):
+def _valid():
     return F.col("b.hourly.time").isNotNull()
 
 
 def flatten_weather_payloads(payloads: DataFrame) -> DataFrame:
-    """One typed row per hour of every payload whose body parses."""
-    parsed = _parsed(payloads).where(_valid(None))
-    exploded = parsed.select("payload_id", "location_id", "fetched_at", "b",
-                             F.posexplode("b.hourly.time").alias("i", "t"))
-    local_ts = F.to_timestamp_ntz("t", F.lit("yyyy-MM-dd'T'HH:mm"))
+    """One typed row per hour of every payload whose body parses.
 
-    def element(name):
-        return F.try_element_at(F.col(f"b.hourly.{name}"), F.col("i") + 1)
-
-    return exploded.select(
-        "payload_id", "location_id", "fetched_at",
-        F.col("b.location_name").alias("location_name"),
-        F.col("b.latitude").alias("latitude"), F.col("b.longitude").alias("longitude"),
-        local_ts.alias("local_ts"), F.to_date(local_ts).alias("obs_date"),
-        element("temperature_2m").alias("temperature_2m"),
-        element("precipitation").alias("precipitation"),
-        element("weather_code").alias("weather_code"))
+    The parallel arrays are zipped before they are exploded, so an hour's row
+    carries its own readings and not the whole payload's.
+    """
+    parsed = _parsed(payloads).where(_valid())
+    # A payload may lack one of the arrays; its readings are then NULL.
+    zipped = F.arrays_zip(*[F.coalesce(F.col(f"b.hourly.{name}"), F.array()).alias(name)
+                            for name in HOURLY_ARRAYS])
+    hours = F.slice(zipped, F.lit(1), F.size("b.hourly.time"))
+    exploded = parsed.select("payload_id", "location_id", "fetched_at",
+                             F.col("b.location_name").alias("location_name"),
+                             F.col("b.latitude").alias("latitude"),
+                             F.col("b.longitude").alias("longitude"), F.inline(hours))
+    local_ts = F.to_timestamp_ntz("time", F.lit("yyyy-MM-dd'T'HH:mm"))
+    return exploded.withColumns({"local_ts": local_ts, "obs_date": F.to_date(local_ts)}).select(
+        *HOURLY_COLUMNS)
 
 
 def quarantined_payloads(payloads: DataFrame) -> DataFrame:
     """Payload rows whose body does not parse as a weather response."""
     parsed = _parsed(payloads)
-    return (parsed.where(~F.coalesce(_valid(None), F.lit(False)))
+    return (parsed.where(~F.coalesce(_valid(), F.lit(False)))
             .select("payload_id", "location_id", "fetched_at"))
 
 
@@ -102,7 +106,7 @@ def daily_weather(readings: DataFrame, codes: DataFrame) -> DataFrame:
         F.max_by("weather_code", F.struct("n", "weather_code")).alias("dominant_code"))
     labels = codes.select(F.col("code").alias("dominant_code"), "description")
     return (stats.join(dominant, list(day), "left")
-            .join(sized(labels), "dominant_code", "left")
+            .join(labels, "dominant_code", "left")
             .select(*day, "temp_min", "temp_max", "temp_mean", "precip_total", "n_hours",
                     "dominant_code", "description"))
 
@@ -121,13 +125,15 @@ def build_weather_history(payloads: DataFrame, codes: DataFrame, root: str) -> d
 
 
 def flatten_weather_payloads_from_tables(spark: SparkSession, base: str) -> DataFrame:
-    return flatten_weather_payloads(Tables(spark, base)["weather_payloads"])
+    """Hourly rows of every payload; those that don't parse are written to a quarantine table."""
+    payloads = Tables(spark, base)["weather_payloads"]
+    write_table(quarantined_payloads(payloads),
+                f"{new_run_folder(spark, 'weather')}/weather_quarantine")
+    return flatten_weather_payloads(payloads)
 
 
 def weather_history_build_from_tables(spark: SparkSession, base: str) -> DataFrame:
     """Run the weather job into a fresh folder under the scratch root; return the daily table."""
-    from larder.session import new_run_folder
-
     t = Tables(spark, base)
     paths = build_weather_history(t["weather_payloads"], t["weather_codes"],
                                   new_run_folder(spark, "weather"))

@@ -21,8 +21,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # Staged intermediates are removed by Spark once nothing refers to them.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -46,13 +44,16 @@ def build_session(master: str | None = None, app_name: str = "larder",
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for job output, read from ``spark.checkpoint.dir``.
 
-    A cluster names this folder. Only when it is unset (a local session, as in
-    tests) does this create a fresh local folder and register it with the
-    session's context.
+    A cluster has to name this folder, because executors don't see each
+    other's disks. Only a local session may leave it unset: this then creates a
+    fresh local folder and registers it with the session's context.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="larder-")
     spark.sparkContext.setCheckpointDir(root)
     try:

@@ -17,11 +17,3 @@ def read_table_split(spark: SparkSession, url: str, table: str, column: str, low
     return spark.read.jdbc(url=url, table=table, column=column, lowerBound=lower,
                            upperBound=upper, numPartitions=partitions,
                            properties=dict(properties or {}))
-
-
-def key_bounds(spark: SparkSession, url: str, table: str, column: str,
-               properties: dict[str, str] | None = None) -> tuple[int, int]:
-    """Smallest and largest key, asked of the database in one small query."""
-    query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
-    row = spark.read.jdbc(url=url, table=query, properties=dict(properties or {})).first()
-    return int(row["lo"] or 0), int(row["hi"] or 0)

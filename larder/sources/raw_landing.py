@@ -6,7 +6,7 @@ rerunning a load lands its rows again (the raw audit reports such repeats).
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,16 +22,17 @@ def raw_table_name(dataset: str, resource: str) -> str:
 
 def land_csv_extracts(spark: SparkSession, extracts: Mapping[str, str | Sequence[str]],
                       columns: Mapping[str, Sequence[str]], root: str,
-                      dataset: str) -> DataFrame:
+                      dataset: str, multi_line: Collection[str] = ()) -> DataFrame:
     """Append each resource's CSV files to ``raw/<dataset>___<resource>``.
 
+    ``multi_line`` names the resources whose values may hold line breaks.
     Returns (table_name, row_count) with the rows each raw table holds after
     this run.
     """
     names = []
     for resource, paths in extracts.items():
         name = raw_table_name(dataset, resource)
-        append_table(read_csv_as_text(spark, paths, columns[resource]), table_path(root, "raw", name))
+        append_table(read_csv_as_text(spark, paths, columns[resource], resource in multi_line), table_path(root, "raw", name))
         names.append(name)
     return raw_row_counts(spark, root, names)
 

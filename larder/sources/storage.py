@@ -8,14 +8,18 @@ driver. Three write modes cover the jobs:
   a key so readers can skip row groups;
 - append (``append_table``), for landing raw batches;
 - versioned replace (``replace_versioned``), which writes a new folder and only
-  then moves a small pointer file, so readers never see a half-written table
-  and a failed run leaves the previous version in place.
+  then replaces a small pointer file in one step, so readers never see a
+  half-written table and a failed run leaves the previous version in place.
+  Old versions stay until the folder's owner removes them, as readers may
+  still be on them.
+
+Views in a database (``publish_views``) let other sessions find tables by name.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,9 +83,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def current_version(spark: SparkSession, table_root: str) -> str | None:
-    """Folder of the current version of a versioned table, or None when empty."""
-    name = read_text_file(spark, f"{table_root}/_CURRENT")
-    return f"{table_root}/{name}" if name else None
+    """Folder of the current version of a versioned table, or None before the first write."""
+    pointer = f"{table_root}/_CURRENT"
+    if not path_exists(spark, pointer):
+        return None
+    name = read_text_file(spark, pointer)
+    if not name:
+        raise ValueError(f"{pointer} names no version")
+    return f"{table_root}/{name}"
+
+
+def new_version() -> str:
+    return f"v-{uuid.uuid4().hex[:16]}"
+
+
+def make_current(spark: SparkSession, table_root: str, version: str) -> None:
+    """Point ``_CURRENT`` at a written version.
+
+    The new pointer is written beside the old one and renamed over it, so an
+    interruption leaves one of the two, never an empty file.
+    """
+    written = f"{table_root}/.current-{version}"
+    write_text_file(spark, written, version)
+    fs, source = _fs(spark, written)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(source), fs.makeQualified(hadoop.Path(f"{table_root}/_CURRENT")), options)
 
 
 def replace_versioned(spark: SparkSession, df: DataFrame, table_root: str) -> str:
@@ -90,9 +119,9 @@ def replace_versioned(spark: SparkSession, df: DataFrame, table_root: str) -> st
     The data is fully written before the pointer moves, so a reader sees the
     old version or the new one, never a mix.
     """
-    version = f"v-{uuid.uuid4().hex[:16]}"
+    version = new_version()
     df.write.mode("errorifexists").parquet(f"{table_root}/{version}")
-    write_text_file(spark, f"{table_root}/_CURRENT", version)
+    make_current(spark, table_root, version)
     return f"{table_root}/{version}"
 
 
@@ -106,6 +135,13 @@ def read_versioned(spark: SparkSession, table_root: str, schema: str | None = No
     return spark.read.parquet(folder)
 
 
+def publish_views(spark: SparkSession, database: str, paths: Mapping[str, str]) -> None:
+    """Point the view ``database.name`` at each stored table, for all sessions of the catalog."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name, path in paths.items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{path}`")
+
+
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
 

@@ -2,50 +2,19 @@
 
 Each table is one Parquet dataset named ``<name>.parquet`` inside the folder.
 Reads are lazy, so column pruning and filter pushdown reach the scan.
-
-A Parquet file splits only at row-group borders, so a mid-sized table stored
-in a couple of row groups scans in a couple of tasks and leaves most cores
-idle while its text is parsed. Such a scan is hash-partitioned on all its
-columns over the session's default parallelism (no sort is needed, unlike a
-round-robin spread, and the placement is deterministic). Large tables already scan in many tasks and
-are read as they are; tiny tables are not worth a shuffle and are read as
-they are too.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Tables smaller than this are read as they are, however few tasks they scan in.
-SPREAD_MIN_BYTES = 2 * 1024 * 1024
-
 
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, path)["orders"]``."""
 
-    def __init__(self, spark: SparkSession, base: str, spread: bool = False):
+    def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
-        self.spread = spread
-
-    def path(self, name: str) -> str:
-        return f"{self.base}/{name}.parquet"
-
-    def _bytes(self, path: str) -> int:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return int(fs.getContentSummary(p).getLength())
 
     def __getitem__(self, name: str) -> DataFrame:
-        path = self.path(name)
-        df = self.spark.read.parquet(path)
-        if not self.spread:
-            return df
-        parallelism = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < parallelism and self._bytes(path) >= SPREAD_MIN_BYTES:
-            return df.repartition(parallelism, *df.columns)
-        return df
-
-    def read(self, name: str) -> DataFrame:
-        return self[name]
+        return self.spark.read.parquet(f"{self.base}/{name}.parquet")

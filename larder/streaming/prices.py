@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import utc_date
-from larder.operators.joins import sized
+from larder.operators.staging import stage, temporary_stages
 from larder.plans.prices import PRICE_COLUMNS, latest_points, ohlc_bars
 from larder.sources.storage import path_exists
 
@@ -47,9 +47,6 @@ class PriceTables:
         self.points = f"{self.root}/clean/price_points"
         self.bars = f"{self.root}/mart/ohlc_bars"
 
-    def staging(self, batch_id: int) -> str:
-        return f"{self.root}/staging/points-batch-{batch_id}"
-
 
 def price_file_stream(spark: SparkSession, landing_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -73,17 +70,19 @@ def apply_price_batch(batch: DataFrame, batch_id: int, tables: PriceTables) -> N
     dates = incoming.select("price_date").distinct()
     if path_exists(spark, tables.points):
         stored = (spark.read.schema(POINT_SCHEMA).parquet(tables.points)
-                  .join(sized(dates), "price_date", "left_semi"))
+                  .join(dates, "price_date", "left_semi"))
         rows = stored.select(*PRICE_COLUMNS).unionByName(landed.select(*PRICE_COLUMNS))
     else:
         rows = landed.select(*PRICE_COLUMNS)
     merged = latest_points(rows).withColumn("price_date", utc_date("price_ts"))
-    staging = tables.staging(batch_id)
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    _dynamic_overwrite(staged, tables.points, "price_date")
-    bars = ohlc_bars(staged.where(F.col("price").isNotNull()))
-    _dynamic_overwrite(bars, tables.bars, "bar_date")
+    with temporary_stages():
+        staged = stage(merged, "points")
+        _dynamic_overwrite(staged, tables.points, "price_date")
+        bars = ohlc_bars(staged.where(F.col("price").isNotNull()))
+        # A date whose prices were all withdrawn gets a row without points, which replaces its old bars.
+        empty = staged.groupBy(F.col("price_date").alias("bar_date")).agg(
+            F.count("price").alias("n_points")).where(F.col("n_points") == 0)
+        _dynamic_overwrite(bars.unionByName(empty, allowMissingColumns=True), tables.bars, "bar_date")
 
 
 def run_price_refresh(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
@@ -108,7 +107,8 @@ def read_points(spark: SparkSession, tables: PriceTables) -> DataFrame:
 
 
 def read_bars(spark: SparkSession, tables: PriceTables) -> DataFrame:
-    return (spark.read.schema(BAR_SCHEMA).parquet(tables.bars)
+    """The daily bars of every series; dates without any price have none."""
+    return (spark.read.schema(BAR_SCHEMA).parquet(tables.bars).where(F.col("n_points") > 0)
             .select("coin_id", "vs_currency", "bar_date", "open", "high", "low", "close",
                     "n_points"))
 

@@ -1,5 +1,8 @@
 import os
 
+import pytest
+
+from larder.operators.quality import ColumnTest, DeclaredTestsFailed
 from larder.plans import grocery_warehouse as gw
 from larder.plans import standardize as st
 from larder.plans.grocery_marts import Marts
@@ -24,7 +27,7 @@ def test_warehouse_build_writes_every_table_with_model_row_counts(spark):
     # marts are stored range-partitioned and sorted on their first column
     from pyspark.sql import functions as F
 
-    rows = (spark.read.parquet(f"{root}/mart/fact_order_products")
+    rows = (gw.published_mart(spark, root, "fact_order_products")
             .select(F.input_file_name().alias("f"), "order_id").collect())
     by_file = {}
     for r in rows:
@@ -38,6 +41,21 @@ def test_warehouse_build_writes_every_table_with_model_row_counts(spark):
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
 
 
+def test_failing_dimension_test_keeps_the_published_marts(spark):
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    raw = {n: t[n] for n in gw.RAW_NAMES}
+    root = new_run_folder(spark, "gate-test")
+    gw.build_grocery_warehouse(spark, raw, root, database="gate_test")
+    before = gw.published_mart(spark, root, "fact_orders").count()
+    # A test that no build passes: user ids must be among the made-up values.
+    strict = (*gw.MART_TESTS, ColumnTest("dim_users", "user_id", "accepted_values", (-1,)))
+    fewer = dict(raw, grocery_orders=raw["grocery_orders"].where("eval_set = 'prior'"))
+    with pytest.raises(DeclaredTestsFailed):
+        gw.build_grocery_warehouse(spark, fewer, root, mart_tests=strict, database="gate_test")
+    assert gw.published_mart(spark, root, "fact_orders").count() == before
+    assert spark.newSession().table("gate_test.fact_orders").count() == before
+
+
 def test_standardize_names_types_and_defaults(spark):
     # made-up rows with awkward headers for the test
     df = spark.createDataFrame([(" 18.456 ", "yes", "2024-02-30", None),
@@ -57,6 +75,11 @@ def test_standardize_names_types_and_defaults(spark):
     assert rows[0].origin == "unknown" and rows[1].origin == "usa"
 
 
+def test_standardize_turns_fractions_declared_as_int_into_null(spark):
+    df = spark.createDataFrame([("18.7",), ("18\n",), (" 18 ",)], "n string")
+    assert [r.n for r in st.standardize(df, (st.ColumnSpec("n", "int"),)).collect()] == [None, None, 18]
+
+
 def test_vehicle_spec_keeps_every_row(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert st.standardize_table_from_tables(spark, base).count() == Tables(spark, base)["cars"].count()

@@ -54,3 +54,14 @@ def test_review_job_writes_three_tables(spark, scale):
     base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_matches(rv.review_insights_build_from_tables(spark, base), base,
                    rv.REVIEW_INSIGHTS_BUILD_SQL)
+
+
+def test_only_whole_json_objects_are_weather(spark):
+    body = '{"latitude": 1.5, "hourly": {"time": ["2024-01-01T00:00", "2024-01-01T01:00"], "temperature_2m": [3.5], "weather_code": [1, null, 7]}}'
+    rows = [(1, body), (2, body + "xyz"), (3, body + "," + body), (4, body + "\n"), (5, body[:-1]), (6, ""), (7, None)]
+    payloads = spark.createDataFrame([(i, 9, b) for i, b in rows], "payload_id long, location_id long, body string").selectExpr(
+        "payload_id", "location_id", "TIMESTAMP '2024-01-02 00:00:00' AS fetched_at", "body")
+    hours = wx.flatten_weather_payloads(payloads).collect()
+    assert sorted((r.payload_id, r.local_ts.hour, r.temperature_2m, r.weather_code) for r in hours) == [
+        (1, 0, 3.5, 1), (1, 1, None, None), (4, 0, 3.5, 1), (4, 1, None, None)]
+    assert sorted(r.payload_id for r in wx.quarantined_payloads(payloads).collect()) == [2, 3, 5, 6, 7]

@@ -31,19 +31,22 @@ COLUMNS = 1 << 16
 SEED = 7
 # Longer words, as in scripts without spaces, are cut into terms of this many bytes.
 TERM_BYTES = 24
+# Terms whose draws fit the processor's cache together.
+TERMS_AT_ONCE = 256
 # Slices of the id order for each shuffle partition, and texts that a task handles at a time.
 SLICES_EACH = 4
 CHUNK = 500
 
 
 @cache
-def _draws() -> tuple[np.ndarray, ...]:
-    """For each column and sample: step r, shift b and log c - r, with r and c from Gamma(2, 1)."""
+def _draws() -> np.ndarray:
+    """For each column: 1 / r, b, r and log c - r + r b of every sample, with r and c from Gamma(2, 1), b uniform."""
     rng = np.random.default_rng(SEED)
     shape = (COLUMNS, SAMPLES)
     step = rng.standard_gamma(2, shape, np.float32)
-    level = np.log(rng.standard_gamma(2, shape, np.float32))
-    return step, rng.random(shape, np.float32), level - step
+    level = np.log(rng.standard_gamma(2, shape, np.float32)) - step
+    shift = rng.random(shape, np.float32)
+    return np.stack([1 / step, shift, step, level + step * shift], axis=1)
 
 
 def fingerprint(text: bytes) -> np.ndarray:
@@ -59,11 +62,16 @@ def fingerprint(text: bytes) -> np.ndarray:
             weights[column] = weights.get(column, 0) + times * len(term)
     columns = np.fromiter(weights, np.int64, len(weights))
     logs = np.log(np.fromiter(weights.values(), np.float32, len(weights)))[:, None]
-    step, shift, level = _draws()
-    r, b = step[columns], shift[columns]
-    # log a = log c - r (t - b) - r with t = floor(log(weight) / r + b); the least a is the sample.
-    t = np.floor(logs / r + b)
-    least = (level[columns] - r * (t - b)).min(axis=0)
+    least = np.full(SAMPLES, np.inf, np.float32)
+    for at in range(0, len(columns), TERMS_AT_ONCE):
+        draws = _draws()[columns[at:at + TERMS_AT_ONCE]]
+        # log a = log c - r (t - b) - r with t = floor(log(weight) / r + b); the least a is the sample.
+        found = draws[:, 0] * logs[at:at + TERMS_AT_ONCE]
+        found += draws[:, 1]
+        np.floor(found, out=found)
+        found *= draws[:, 2]
+        np.subtract(draws[:, 3], found, out=found)
+        np.minimum(least, found.min(axis=0), out=least)
     return (least.view(np.uint32) * np.uint32(2654435761) >> np.uint32(24)).astype(np.uint8)
 
 

@@ -4,16 +4,19 @@ Menus, notices and other page furniture are lines that many different
 documents of one host share. Each document's lines are hashed, and distinct
 documents are counted per host and line. Lines above the limit are removed. A
 document that loses most of its words that way has no content of its own and
-is rejected. Copies of one document are told from different documents that
-share a line by what else they hold: a document counts under the smallest hash
-among its other lines, so a clean text that was copied often stays.
+is rejected.
+
+Equal documents count once. So do near copies of one text, so that a clean text
+that was copied often stays: a document is a copy if the lines that few others
+share hold only a small share of its words, and it then counts under the
+longest of its other lines.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -27,6 +30,10 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # Distinct documents of one host that may share a line.
 LINE_LIMIT = 50
+# A line is a document's own if at most this part of the limit, and at least one document, has it.
+OWN_PART = 0.1
+# Share of its words that a document's own lines must hold, or else it is a copy.
+MIN_OWN_SHARE = 0.05
 # Share of its words that a document must still have without the removed lines.
 MIN_SHARE_LEFT = 0.3
 
@@ -67,6 +74,14 @@ def measure(text: bytes | None) -> tuple:
     return len(words), letters, symbols, repeats, repeated_words(words), list(lines), list(lines.values())
 
 
+def _renamed(counted: DataFrame) -> DataFrame:
+    return counted.withColumnsRenamed({"source": "host", "line": "common"})
+
+
+def _same_line() -> Column:
+    return F.col("source").eqNullSafe(F.col("host")) & (F.col("line") == F.col("common"))
+
+
 def judge_documents(docs: DataFrame, line_limit: int = LINE_LIMIT, min_share_left: float = MIN_SHARE_LEFT) -> DataFrame:
     """One row per row of ``docs`` (doc_id, source, text and ROW) with its measures and verdict.
 
@@ -75,14 +90,21 @@ def judge_documents(docs: DataFrame, line_limit: int = LINE_LIMIT, min_share_lef
     host of their own. Repeated rows are judged alike.
     """
     rows = stage(map_texts(docs, [ROW, "doc_id", "source"], lambda texts: list(zip(*map(measure, texts))), MEASURES), "measures")
-    least = F.array_sort("lines")
-    lines = rows.select(ROW, "source", F.try_element_at(least, F.lit(1)).alias("least"), F.try_element_at(least, F.lit(2)).alias("second"),
+    lines = rows.select(ROW, "source", "n_words", F.xxhash64(F.array_sort("lines")).alias("content"),
                         F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
-    lines = lines.select(ROW, "source", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"),
-                         F.coalesce(F.when(F.col("line.lines") == F.col("least"), F.col("second")).otherwise(F.col("least")), F.lit(0)).alias("rest"))
-    common = lines.select("source", "line", "rest").distinct().groupBy("source", "line").count().where(F.col("count") > line_limit)
-    common = common.select(F.col("source").alias("host"), F.col("line").alias("common"))
-    removed = lines.join(common, F.col("source").eqNullSafe(F.col("host")) & (F.col("line") == F.col("common"))).groupBy(ROW).agg(
+    lines = lines.select(ROW, "source", "n_words", "content", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
+    shared = lines.select("source", "line", "content").distinct().groupBy("source", "line").count().where(
+        F.col("count") > max(1, int(OWN_PART * line_limit)))
+    found = lines.join(_renamed(shared), _same_line())
+    wide = F.when(F.col("count") > line_limit, F.struct("line", "words"))
+    # Only documents with a line that might go: what tells them apart, and those lines.
+    asked = stage(found.groupBy(ROW, "source", "n_words", "content").agg(
+        F.sum("words").alias("shared_words"), F.max(F.struct("words", "line"))["line"].alias("longest"), F.collect_list(wide).alias("wide"))
+        .where(F.size("wide") > 0).select(ROW, "source", F.explode("wide").alias("wide"), F.when(
+            F.col("n_words") - F.col("shared_words") >= MIN_OWN_SHARE * F.col("n_words"), F.col("content")).otherwise(F.col("longest")).alias("document"))
+        .select(ROW, "source", "wide.*", "document"), "shared-lines")
+    common = asked.select("source", "line", "document").distinct().groupBy("source", "line").count().where(F.col("count") > line_limit)
+    removed = asked.join(_renamed(common), _same_line()).groupBy(ROW).agg(
         F.sum("words").alias("words_removed"), F.collect_list("line").alias("removed_lines"))
     left = F.col("n_words") - F.col("words_removed")
     return rows.drop("lines", "line_words").join(removed, ROW, "left").withColumn(

@@ -43,3 +43,21 @@ def test_shared_lines_go_and_empty_shells_are_rejected(spark):
     assert all(found[i].text == copied[0] for i in range(11, 23)) and found[23].text == own[0]
     assert all(r.n_chars == len(r.text) for r in found.values())
     assert line_rules.clean_documents(documents(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_many_shared_lines_do_not_hide_each_other(spark):
+    texts, sources = [], []
+    for host in range(5):
+        menu = [prose(1000 * host + i, 8, 9999) for i in range(12)]
+        texts += ["\n".join([*menu, prose(1000 * host + 100 + page, 8, 9999)]) for page in range(60)]
+        sources += [f"site {host}"] * 60
+    docs = documents(spark, texts, sources=sources).withColumn(ROW, F.monotonically_increasing_id())
+    judged = line_rules.judge_documents(docs).collect()
+    assert {(r.words_removed, r.kept) for r in judged} == {(96, False)}
+
+
+def test_near_copies_count_as_one_document(spark):
+    lines = [prose(i, 10, 9999) for i in range(40)]
+    texts = ["\n".join([*lines[:i % 40], f"edit {i}", *lines[i % 40 + 1:]]) for i in range(70)]
+    docs = documents(spark, texts).withColumn(ROW, F.monotonically_increasing_id())
+    assert all(r.kept and r.words_removed == 0 for r in line_rules.judge_documents(docs).collect())

@@ -50,8 +50,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 @frees_earlier_stages
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur more than once."""
-    return repeats.without_repeats(docs)
+    """Cut passages of 400 bytes or more, or of more than 50 words, that occur more than once."""
+    return repeats.without_repeats(docs, words=51)
 
 
 @frees_earlier_stages

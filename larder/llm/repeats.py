@@ -15,10 +15,14 @@ the current intervals. The ends of the new intervals are where neighbouring
 suffixes share exactly that many bytes, so common prefixes come out by
 increasing length. The search stops at ``LENGTH``: neighbours without an end
 between them share at least that much.
+
+Passages of a number of words are found in the same way: each word becomes a
+code of WORD bytes, so that a passage of n words is one of n * WORD bytes.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -26,14 +30,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_digest, xxh3_128_digest
 
 from larder.llm.batches import content_key, map_texts
-from larder.operators.staging import stage
+from larder.operators.staging import release, stage, staged_folders
 from larder.sources import Tables
 
 LENGTH = 400
 PART = 64
+# Bytes of a word's code.
+WORD = 8
 # Bytes whose passages are filed at a time, and bytes of segments that are sorted together.
 WINDOW = 1 << 20
 BLOCK = 1 << 20
@@ -197,19 +203,35 @@ def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         yield found(rows)
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
+def word_codes(text: bytes) -> bytes:
+    """A hash of WORD bytes for each word of ``text``."""
+    return b"".join(map(xxh3_64_digest, text.split()))
+
+
+def spans_of_words(text: bytes, spans: list[list[int]]) -> list[list[int]]:
+    """The bytes of ``text`` that hold the whole words of ``spans`` in its word codes."""
+    places = [m.span() for m in re.finditer(rb"\S+", text)] if spans else []
+    return [[places[-(-begin // WORD)][0], places[end // WORD - 1][1]] for begin, end in spans]
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD, by_word: bool = False) -> DataFrame:
     """For the texts of ``docs``: key (see content_key) and the spans to remove, as [begin, end] in bytes.
 
     Spans may overlap or touch, and stand once for equal texts. Texts without
     a repeat are left out. More than ``crowd`` different segments under one
     hash, as around a passage that a large part of the corpus quotes, are not
     searched in one task: their passages are counted by a 128-bit hash each.
+
+    With ``by_word``, ``length`` counts words, and the spans are those of the
+    text's word codes.
     """
+    code, unit = (word_codes, WORD) if by_word else (bytes, 1)
+    length *= unit
     texts = docs.select(content_key().alias("key"), "text")
 
     def file(texts):
         rows = [(at, name, xxh3_128_digest(text[begin:end]), begin, end, parts)
-                for at, text in enumerate(texts) if text
+                for at, text in enumerate(code(t or b"") for t in texts) if text
                 for name, begin, end, parts in zip(*(c.tolist() for c in segments(text, length)))]
         return list(zip(*rows)) or [[]] * 6
 
@@ -224,12 +246,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) ->
 
     def cut(texts, asked):
         rows = []
-        for at, (text, wanted) in enumerate(zip(texts, asked)):
+        for at, (text, wanted) in enumerate(zip(map(code, texts), asked)):
             for w in wanted:
                 part = text[w["begin"]:w["end"]]
                 if w["crowded"]:
                     rows += [(at, w["name"], w["content"], w["times"], xxh3_128_digest(part[i:i + length]), i)
-                             for i in range(len(part) - length + 1)]
+                             for i in range(-w["begin"] % unit, len(part) - length + 1, unit)]
                 else:
                     rows.append((at, w["name"], w["content"], w["times"], part, None))
         return list(zip(*rows)) or [[]] * 6
@@ -258,23 +280,40 @@ def remove_spans(text: bytes, spans: list[list[int]]) -> tuple[bytes, int]:
     return b"".join([*kept, text[at:]]), runs
 
 
-def _with_spans(docs: DataFrame, length: int) -> DataFrame:
-    spans = repeated_spans(docs, length).withColumnRenamed("key", "_spans_key")
-    return docs.join(spans.withColumnRenamed("spans", "_spans"), content_key() == F.col("_spans_key"), "left")
+def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    named = spans.select(*(F.col(c).alias(f"_spans_{c}") for c in spans.columns))
+    return docs.join(named, content_key() == F.col("_spans_key"), "left")
+
 
+def _stored_spans(docs: DataFrame, length: int, by_word: bool) -> DataFrame:
+    """``repeated_spans``, stored, without what the search itself had to store."""
+    before = staged_folders()
+    spans = stage(repeated_spans(docs, length, by_word=by_word), "spans")
+    release(f for f in staged_folders()[:-1] if f not in before)
+    return spans
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+
+def without_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """``docs`` with every repeated passage cut out of its text; no row is dropped.
 
-    Spans are bytes, so a character that a cut splits goes with it. Null texts
-    become empty, and n_chars follows the text.
+    A passage has ``length`` bytes or, if given, ``words`` words in however few
+    bytes. Spans are bytes, so a character that a cut splits goes with it. Null
+    texts become empty, and n_chars follows the text.
     """
-    def compute(texts, spans):
-        left = [remove_spans(t or b"", s or [])[0].decode("utf-8", "ignore") for t, s in zip(texts, spans)]
+    spans = _stored_spans(docs, length, False)
+    if words:
+        spans = spans.join(_stored_spans(docs, words, True).withColumnRenamed("spans", "words"), "key", "full")
+    else:
+        spans = spans.withColumn("words", F.lit(None).cast("array<array<long>>"))
+
+    def compute(texts, spans, in_words):
+        left = [remove_spans(t or b"", (s or []) + spans_of_words(t or b"", w or []))[0].decode("utf-8", "ignore")
+                for t, s, w in zip(texts, spans, in_words)]
         return left, [len(t) for t in left]
 
     same = [c for c in docs.columns if c not in ("text", "n_chars")]
-    return map_texts(_with_spans(docs, length), same, compute, "text string, n_chars long", also=[F.col("_spans")]).select(*docs.columns)
+    return map_texts(_with_spans(docs, spans), same, compute, "text string, n_chars long",
+                     also=[F.col("_spans_spans"), F.col("_spans_words")]).select(*docs.columns)
 
 
 def measure_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -286,8 +325,8 @@ def measure_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             rows.append((len(text), len(text) - len(left), runs, sha256(left).hexdigest()))
         return list(zip(*rows))
 
-    return map_texts(_with_spans(docs.select("doc_id", "text"), length), ["doc_id"], compute,
-                     "n_bytes long, n_removed long, n_spans long, kept_sha256 string", also=[F.col("_spans")])
+    return map_texts(_with_spans(docs.select("doc_id", "text"), repeated_spans(docs, length)), ["doc_id"], compute,
+                     "n_bytes long, n_removed long, n_spans long, kept_sha256 string", also=[F.col("_spans_spans")])
 
 
 def repeats_from_tables(spark: SparkSession, base: str) -> DataFrame:

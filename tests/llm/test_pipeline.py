@@ -25,3 +25,10 @@ def test_stages_hand_on_what_they_keep(spark, tmp_path):
         assert len(r.ids) == r.length
         sequences[r.sequence_id] += r.length
     assert max(sequences.values()) <= 2048 and len(sequences) == -(-sum(sequences.values()) // 2048)
+
+
+def test_repeats_of_many_short_words_are_cut(spark, tmp_path):
+    quote = prose(600, 60, 99)
+    docs = documents(spark, [f"{prose(i, 90, 9999)} {quote}" for i in range(2)])
+    left = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)).collect()
+    assert len(quote) < 400 and [r.text for r in sorted(left)] == [f"{prose(i, 90, 9999)} " for i in range(2)]

@@ -73,3 +73,28 @@ def test_texts_are_cut_and_rows_stay(spark, texts):
     rows = cleaned.collect()
     assert Counter(r.text for r in rows) == wanted and all(r.n_chars == len(r.text) for r in rows)
     assert repeats.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_passages_of_enough_words_are_cut_too(spark):
+    shared = {n: prose(1000 + n, n, 99) for n in (50, 51, 60)}
+    bytes_only = prose(7, 1, 9) + "y" * 420
+    parts = [*shared.values(), bytes_only]
+    texts = [f"{prose(i, 30, 9999)}\n{parts[i % 4]}  {prose(-i - 1, 30, 9999)}" for i in range(8)] + ODD_TEXTS + ["a b " * 27]
+    assert all(len(p) < 400 for p in shared.values())
+    for part in parts:
+        assert sum(part in (t or "") for t in texts) == 2
+    found = {r.doc_id: r.text for r in repeats.without_repeats(documents(spark, texts), words=51).collect()}
+    for i in range(8):
+        assert "y" * 20 not in found[i]
+        if i % 4 < 3:
+            assert found[i] == (texts[i].replace(parts[i % 4], "") if i % 4 else texts[i])
+    assert [found[8 + i] for i in (3, 4, 5, 8, 9)] == [ODD_TEXTS[i] for i in (3, 4, 5, 8, 9)]
+    assert found[18].strip() == ""
+
+
+def test_crowded_words_give_the_same_spans(spark, texts):
+    def covered(found):
+        return {bytes(r.key): {w for begin, end in r.spans for w in range(-(-begin // 8), end // 8)} for r in found.collect()}
+
+    docs = documents(spark, texts)
+    assert covered(repeats.repeated_spans(docs, 51, 2, True)) == covered(repeats.repeated_spans(docs, 51, by_word=True)) != {}

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from larder.operators.staging import stage
 
-# Working column that tells rows apart, whatever their ids are.
+# Working column that tells rows apart, whatever their ids are. Names that begin with _corpus_ are reserved for such columns.
 ROW = "_corpus_row"
 # Texts that are Python objects at the same time, and rows of a batch between the JVM and Python.
 SLICE_ROWS = 1000

@@ -25,29 +25,61 @@ PHRASES = {
     "cc-by-nc": "cc by nc",
 }
 
-# Public licence notices, by the label that they stand for.
+# Public licence notices and paragraphs: the label that one stands for, words that tell it from similar ones, its text.
 NOTICES = [
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
-            "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-            "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions"),
-    ("mit", "Released under the MIT License"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-                 "compliance with the License. You may obtain a copy of the License at"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-            "the following conditions are met"),
-    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
-    ("gpl-3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-              "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-              "option) any later version"),
-    ("gpl-3", "licensed under the GNU General Public License, version 3"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    ("mit", "", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+                "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+                "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+                "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions"),
+    ("mit", "", "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
+                "of the Software"),
+    ("mit", "", "The software is provided \"as is\", without warranty of any kind, express or implied, including but not limited "
+                "to the warranties of merchantability, fitness for a particular purpose and noninfringement. In no event shall "
+                "the authors or copyright holders be liable for any claim, damages or other liability, whether in an action of "
+                "contract, tort or otherwise, arising from, out of or in connection with the software or the use or other "
+                "dealings in the software"),
+    ("mit", "mit license", "Released under the MIT License"),
+    ("apache-2", "", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                     "compliance with the License. You may obtain a copy of the License at"),
+    ("apache-2", "", "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+                     "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. "
+                     "See the License for the specific language governing permissions and limitations under the License"),
+    ("apache-2", "apache license version 2", "Licensed under the Apache License, Version 2.0"),
+    ("bsd", "", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+                "the following conditions are met"),
+    ("bsd", "", "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+                "following disclaimer"),
+    ("bsd", "", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+                "following disclaimer in the documentation and/or other materials provided with the distribution"),
+    ("bsd", "", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                "products derived from this software without specific prior written permission"),
+    ("isc", "", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+                "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("mpl-2", "mozilla public license", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy "
+              "of the MPL was not distributed with this file, You can obtain one at"),
+    ("unlicense", "", "This is free and unencumbered software released into the public domain"),
 ]
 
+# The licences of the GNU family share their notice: label, name, version.
+GNU = [("gpl-2", "GNU General Public License", "2"), ("gpl-3", "GNU General Public License", "3"),
+       ("lgpl-2.1", "GNU Lesser General Public License", "2.1"), ("lgpl-3", "GNU Lesser General Public License", "3"),
+       ("agpl-3", "GNU Affero General Public License", "3")]
+for _label, _name, _version in GNU:
+    NOTICES += [
+        (_label, f"{_name}|version {_version} of", f"This program is free software; you can redistribute it and/or modify it under the "
+         f"terms of the {_name} as published by the Free Software Foundation, either version {_version} of the License, or (at your "
+         f"option) any later version"),
+        (_label, f"{_name} version {_version}", f"licensed under the {_name}, version {_version}")]
+
+# Creative Commons licences: label, name, short name.
+CREATIVE_COMMONS = [
+    ("cc-by", "Attribution", "BY"), ("cc-by-sa", "Attribution-ShareAlike", "BY-SA"), ("cc-by-nd", "Attribution-NoDerivatives", "BY-ND"),
+    ("cc-by-nc", "Attribution-NonCommercial", "BY-NC"), ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike", "BY-NC-SA"),
+    ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives", "BY-NC-ND")]
+for _label, _name, _short in CREATIVE_COMMONS:
+    NOTICES += [(_label, f"{_name} 4 0", f"This work is licensed under a Creative Commons {_name} 4.0 International License"),
+                (_label, f"CC {_short} 4 0", f"Licensed under CC {_short} 4.0")]
+
 # Words of a match that counts, words between matches of one chain, and covered share that names a licence.
 MIN_MATCH = 4
 MAX_GAP = 8
@@ -110,17 +142,18 @@ class SuffixAutomaton:
 
 class LicenceScanner:
     def __init__(self):
-        self.texts = [words_of(t.encode()) for t in [*PHRASES.values(), *(t for _, t in NOTICES)]]
-        self.labels = [*PHRASES, *(label for label, _ in NOTICES)]
+        self.texts = [words_of(t.encode()) for t in [*PHRASES.values(), *(t for _, _, t in NOTICES)]]
+        self.labels = [*PHRASES, *(label for label, _, _ in NOTICES)]
+        self.needed = [[]] * len(PHRASES) + [[b" %b " % b" ".join(words_of(n.encode())) for n in needed.split("|") if n] for _, needed, _ in NOTICES]
         self.automaton = SuffixAutomaton(self.texts)
         self.known = {w for t in self.texts for w in t}
         self.places = [{} for _ in self.automaton.ends]
         for places, ends in zip(self.places, self.automaton.ends):
             for number, end in sorted(ends):
                 places.setdefault(number, []).append(end)
-        # For each state: phrases that end where its runs end, with their number of words.
-        self.phrases = [[(n, len(self.texts[n])) for n, end in ends if n < len(PHRASES) and end == len(self.texts[n])]
-                        for ends in self.automaton.ends]
+        # For each state: phrases that end its longest run, with their number of words.
+        self.phrases = [[(n, end) for n, end in ends if n < len(PHRASES) and end == len(self.texts[n]) and end <= longest]
+                        for ends, longest in zip(self.automaton.ends, self.automaton.length)]
         for state in sorted(range(1, len(self.phrases)), key=self.automaton.length.__getitem__):
             self.phrases[state] = sorted({*self.phrases[state], *self.phrases[self.automaton.link[state]]})
 
@@ -165,6 +198,10 @@ class LicenceScanner:
                     open_[number] = (end - length, end, length, places[0])
         return done + [(number, *last[:3]) for number, last in open_.items()]
 
+    def tells_apart(self, number: int, words: list[bytes]) -> bool:
+        """True if the words that the licence needs stand in ``words``."""
+        return not self.needed[number] or all(map(b" %b ".__mod__(b" ".join(words)).__contains__, self.needed[number]))
+
     def scan(self, text: bytes | None) -> tuple:
         words = words_of(text)
         phrases, found = self.matches(words)
@@ -172,7 +209,7 @@ class LicenceScanner:
         for number, first, end, covered in self.chains(found):
             share = covered / len(self.texts[number])
             score = max(score, share)
-            if share >= MIN_COVERED:
+            if share >= MIN_COVERED and self.tells_apart(number, words[max(0, first - MAX_GAP):end + MAX_GAP]):
                 spans.add((self.labels[number], first, end - 1, share))
         starts = [at for at, _ in phrases]
         base = {self.labels[n] for _, n in phrases}

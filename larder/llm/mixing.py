@@ -205,7 +205,7 @@ def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
     """
     docs = with_row_number(docs)
     _, spans = mix_documents(docs, block_words)
-    taken = spans.groupBy(ROW).agg(F.collect_list(F.array("pass", "begin", "end")).alias("spans")).withColumnRenamed(ROW, "_taken")
+    taken = spans.groupBy(ROW).agg(F.collect_list(F.array("pass", "begin", "end")).alias("_corpus_spans")).withColumnRenamed(ROW, "_corpus_taken")
 
     def compute(texts, spans):
         rows = []
@@ -226,8 +226,8 @@ def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
 
     columns = [c for c in docs.columns if c != ROW]
     same = [c for c in columns if c not in ("text", "n_chars")]
-    return map_texts(docs.join(taken, F.col(ROW) == F.col("_taken")), same, compute, "text string, n_chars long",
-                     explode=True, also=[F.col("spans")]).select(*columns)
+    return map_texts(docs.join(taken, F.col(ROW) == F.col("_corpus_taken")), same, compute, "text string, n_chars long",
+                     explode=True, also=[F.col("_corpus_spans")]).select(*columns)
 
 
 def mixed_documents_from_tables(spark: SparkSession, base: str) -> DataFrame:

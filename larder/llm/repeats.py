@@ -281,8 +281,8 @@ def remove_spans(text: bytes, spans: list[list[int]]) -> tuple[bytes, int]:
 
 
 def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    named = spans.select(*(F.col(c).alias(f"_spans_{c}") for c in spans.columns))
-    return docs.join(named, content_key() == F.col("_spans_key"), "left")
+    named = spans.select(*(F.col(c).alias(f"_corpus_{c}") for c in spans.columns))
+    return docs.join(named, content_key() == F.col("_corpus_key"), "left")
 
 
 def _stored_spans(docs: DataFrame, length: int, by_word: bool) -> DataFrame:
@@ -313,7 +313,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = N
 
     same = [c for c in docs.columns if c not in ("text", "n_chars")]
     return map_texts(_with_spans(docs, spans), same, compute, "text string, n_chars long",
-                     also=[F.col("_spans_spans"), F.col("_spans_words")]).select(*docs.columns)
+                     also=[F.col("_corpus_spans"), F.col("_corpus_words")]).select(*docs.columns)
 
 
 def measure_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -326,7 +326,7 @@ def measure_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return list(zip(*rows))
 
     return map_texts(_with_spans(docs.select("doc_id", "text"), repeated_spans(docs, length)), ["doc_id"], compute,
-                     "n_bytes long, n_removed long, n_spans long, kept_sha256 string", also=[F.col("_spans_spans")])
+                     "n_bytes long, n_removed long, n_spans long, kept_sha256 string", also=[F.col("_corpus_spans")])
 
 
 def repeats_from_tables(spark: SparkSession, base: str) -> DataFrame:

@@ -107,11 +107,11 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> None:
     """Write ``docs`` to one folder per shard, ``path``/shard=N, by the same assignment."""
-    keyed = docs.withColumn("_key", content_key())
-    sizes = stage(keyed.groupBy(F.col("_key").alias("key")).agg(
+    keyed = docs.withColumn("_corpus_key", content_key())
+    sizes = stage(keyed.groupBy(F.col("_corpus_key").alias("key")).agg(
         F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_OVERHEAD).cast("long").alias("bytes")), "groups")
-    placed = balance_groups(sizes, shards).select(F.col("key").alias("_key"), "shard")
-    keyed.drop("shard").join(placed, "_key").drop("_key").write.partitionBy("shard").parquet(path)
+    placed = balance_groups(sizes, shards).select(F.col("key").alias("_corpus_key"), "shard")
+    keyed.drop("shard").join(placed, "_corpus_key").drop("_corpus_key").write.partitionBy("shard").parquet(path)
 
 
 def sharded_documents_from_tables(spark: SparkSession, base: str) -> DataFrame:

@@ -94,14 +94,14 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     A group without any id keeps one of its null-id documents, and of several
     rows with the smallest id one stays, chosen by its text's hash.
     """
-    keyed = docs.withColumn("_key", content_key())
-    groups = near_duplicate_groups(keyed, keep=("doc_id", "_key"))
+    keyed = docs.withColumn("_corpus_key", content_key())
+    groups = near_duplicate_groups(keyed, keep=("doc_id", "_corpus_key"))
     # Groups whose ids are all null differ by fingerprint; those few stay apart.
     kept = groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fp")).alias("apart")).agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_key")).alias("first"))
-    kept = kept.select(F.col("first.doc_id").alias("_id"), F.col("first._key").alias("_kept"))
-    joined = keyed.join(kept, (F.col("_key") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return joined.dropDuplicates(["_key", "doc_id"]).select(*docs.columns)
+        F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_corpus_key")).alias("first"))
+    kept = kept.select(F.col("first.doc_id").alias("_corpus_id"), F.col("first._corpus_key").alias("_corpus_kept"))
+    joined = keyed.join(kept, (F.col("_corpus_key") == F.col("_corpus_kept")) & F.col("doc_id").eqNullSafe(F.col("_corpus_id")), "left_semi")
+    return joined.dropDuplicates(["_corpus_key", "doc_id"]).select(*docs.columns)
 
 
 def near_duplicates_from_tables(spark: SparkSession, base: str) -> DataFrame:

@@ -5,8 +5,9 @@ it covers in the text. For each position of the fingerprint, gamma-distributed
 draws that belong to a term alone pick one (term, weight level) of the
 document. Two documents pick the same one with a probability equal to their
 generalised Jaccard similarity: the sum of smaller weights over the sum of
-larger ones. Terms are hashed to ``COLUMNS`` numbers whose draws are computed
-once per worker.
+larger ones. Each term takes its three kinds of draws from three tables, by
+separate parts of its hash, so two terms have all of them in common only once
+in 2 ** (3 * TABLE_BITS) times.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from xxhash import xxh3_64_intdigest
 from larder.sources import Tables
 
 SAMPLES = 128
-COLUMNS = 1 << 16
+TABLE_BITS = 14
 SEED = 7
 # Longer words, as in scripts without spaces, are cut into terms of this many bytes.
 TERM_BYTES = 24
@@ -39,14 +40,12 @@ CHUNK = 500
 
 
 @cache
-def _draws() -> np.ndarray:
-    """For each column: 1 / r, b, r and log c - r + r b of every sample, with r and c from Gamma(2, 1), b uniform."""
+def _draws() -> tuple[np.ndarray, ...]:
+    """Tables of r and 1 / r, of log c, and of b for every sample, with r and c from Gamma(2, 1) and b uniform."""
     rng = np.random.default_rng(SEED)
-    shape = (COLUMNS, SAMPLES)
+    shape = (1 << TABLE_BITS, SAMPLES)
     step = rng.standard_gamma(2, shape, np.float32)
-    level = np.log(rng.standard_gamma(2, shape, np.float32)) - step
-    shift = rng.random(shape, np.float32)
-    return np.stack([1 / step, shift, step, level + step * shift], axis=1)
+    return np.stack([step, 1 / step], axis=1), np.log(rng.standard_gamma(2, shape, np.float32)), rng.random(shape, np.float32)
 
 
 def fingerprint(text: bytes) -> np.ndarray:
@@ -54,23 +53,30 @@ def fingerprint(text: bytes) -> np.ndarray:
     words = Counter(text.split())
     if not words:
         return np.zeros(SAMPLES, np.uint8)
-    weights: dict[int, int] = {}
+    weights: dict[bytes, int] = {}
     for word, times in words.items():
-        for at in range(0, len(word), TERM_BYTES):
-            term = word[at:at + TERM_BYTES]
-            column = xxh3_64_intdigest(term) % COLUMNS
-            weights[column] = weights.get(column, 0) + times * len(term)
-    columns = np.fromiter(weights, np.int64, len(weights))
+        if len(word) <= TERM_BYTES:
+            weights[word] = weights.get(word, 0) + times * len(word)
+        else:
+            for at in range(0, len(word), TERM_BYTES):
+                term = word[at:at + TERM_BYTES]
+                weights[term] = weights.get(term, 0) + times * len(term)
+    hashes = np.fromiter(map(xxh3_64_intdigest, weights), np.uint64, len(weights))
+    rows = [(hashes >> np.uint64(TABLE_BITS * i) & np.uint64((1 << TABLE_BITS) - 1)).astype(np.int64) for i in range(3)]
     logs = np.log(np.fromiter(weights.values(), np.float32, len(weights)))[:, None]
+    steps, levels, shifts = _draws()
     least = np.full(SAMPLES, np.inf, np.float32)
-    for at in range(0, len(columns), TERMS_AT_ONCE):
-        draws = _draws()[columns[at:at + TERMS_AT_ONCE]]
+    for at in range(0, len(hashes), TERMS_AT_ONCE):
+        some = slice(at, at + TERMS_AT_ONCE)
+        step, shift = steps[rows[0][some]], shifts[rows[2][some]]
         # log a = log c - r (t - b) - r with t = floor(log(weight) / r + b); the least a is the sample.
-        found = draws[:, 0] * logs[at:at + TERMS_AT_ONCE]
-        found += draws[:, 1]
+        found = step[:, 1] * logs[some]
+        found += shift
         np.floor(found, out=found)
-        found *= draws[:, 2]
-        np.subtract(draws[:, 3], found, out=found)
+        found -= shift
+        found += 1
+        found *= step[:, 0]
+        np.subtract(levels[rows[1][some]], found, out=found)
         np.minimum(least, found.min(axis=0), out=least)
     return (least.view(np.uint32) * np.uint32(2654435761) >> np.uint32(24)).astype(np.uint8)
 

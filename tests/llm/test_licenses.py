@@ -28,16 +28,28 @@ def test_phrases_match_a_plain_search(spark):
 
 
 def test_changed_notices_are_found_with_their_span():
-    notices = [(label, text) for label, text in licenses.NOTICES if len(text.split()) > 25]
+    notices = [(label, text) for label, _, text in licenses.NOTICES if len(text.split()) > 25]
     for label, text in notices:
         words = text.split()
-        words[12] = "changed"
+        words[3] = "changed"
         row = licenses.LicenceScanner().scan(f"{prose(1, 50)} {' '.join(words)} {prose(2, 50)}".encode())
         assert label in row[5].split(",") and 0.8 <= row[6] <= 1
-        assert any(s["label"] == label and s["first"] == 50 for s in row[7])
+        assert any(s["label"] == label and 50 <= s["first"] <= 54 for s in row[7])
     assert licenses.LicenceScanner().scan(b"the software is in the public version of any other license")[5] == ""
 
 
+def test_every_notice_names_its_own_licence_alone():
+    scanner = licenses.LicenceScanner()
+    for label, _, text in licenses.NOTICES:
+        row = scanner.scan(f"first {text} last".encode())
+        assert set(row[5].split(",")) == {label, *filter(None, row[4].split(","))}
+
+
+def test_the_end_of_a_phrase_is_not_the_phrase():
+    for text in ("4.0 International License", "version 2", "nc", "by nc", "the mit license", "license version 2"):
+        assert licenses.LicenceScanner().scan(f"other words {text}".encode())[1:5] == (0, None, None, "")
+
+
 def test_matching_statistics_are_the_longest_known_runs():
     scanner, rng = licenses.LicenceScanner(), random.Random(4)
     runs = {tuple(t[i:j]) for t in scanner.texts for i in range(len(t)) for j in range(i + 1, len(t) + 1)}

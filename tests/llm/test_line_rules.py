@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -61,3 +62,21 @@ def test_near_copies_count_as_one_document(spark):
     texts = ["\n".join([*lines[:i % 40], f"edit {i}", *lines[i % 40 + 1:]]) for i in range(70)]
     docs = documents(spark, texts).withColumn(ROW, F.monotonically_increasing_id())
     assert all(r.kept and r.words_removed == 0 for r in line_rules.judge_documents(docs).collect())
+
+
+def test_menus_go_however_little_text_a_page_has(spark):
+    for own_words in (9, 50, 400):
+        menu = [prose(i, 100, 9999) for i in range(5)]
+        texts = ["\n".join([*menu[:2], prose(page + 100, own_words, 9999), *menu[2:]]) for page in range(60)]
+        docs = documents(spark, texts).withColumn(ROW, F.monotonically_increasing_id())
+        assert {(r.words_removed, r.kept) for r in line_rules.judge_documents(docs).collect()} == {(500, own_words == 400)}
+
+
+def test_near_copies_with_changed_words_stay(spark):
+    rng, words = random.Random(8), prose(1, 400, 9999).split()
+    texts = []
+    for _ in range(80):
+        changed = [rng.choice(("new", "other", "more")) + str(rng.randrange(99)) if rng.random() < 0.02 else w for w in words]
+        texts.append("\n".join(" ".join(changed[i:i + n]) for i, n in zip(range(0, 400, 40), [40] * 10)))
+    docs = documents(spark, texts).withColumn(ROW, F.monotonically_increasing_id())
+    assert all(r.kept and r.words_removed == 0 for r in line_rules.judge_documents(docs).collect())

@@ -1,5 +1,7 @@
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.rows import documents, prose
 
@@ -32,3 +34,13 @@ def test_repeats_of_many_short_words_are_cut(spark, tmp_path):
     docs = documents(spark, [f"{prose(i, 90, 9999)} {quote}" for i in range(2)])
     left = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)).collect()
     assert len(quote) < 400 and [r.text for r in sorted(left)] == [f"{prose(i, 90, 9999)} " for i in range(2)]
+
+
+def test_extra_columns_pass_through_whatever_their_names(spark, tmp_path):
+    extra = {"spans": "1", "removed_lines": "2", "_key": "3", "_id": "4", "words": "5", "size": "6"}
+    docs = documents(spark, [prose(i, 200, 9999) for i in range(6)])
+    for name, value in extra.items():
+        docs = docs.withColumn(name, F.lit(value))
+    for _, apply in corpus_pipeline.STAGES[:-1]:
+        docs = apply(spark, docs, str(tmp_path))
+        assert {tuple(r[c] for c in extra) for r in docs.collect()} == {tuple(extra.values())}

@@ -39,3 +39,8 @@ def test_null_repeated_and_missing_ids(spark):
     assert sorted((r.doc_id or 0, r.n_chars) for r in rows) == [(0, 3), (4, 0), (4, 3), (4, 3)]
     assert wf.fingerprint_documents(documents(spark, ["only one"])).first().near_next == 1
     assert wf.fingerprint_documents(documents(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_long_texts_without_a_common_word_are_unlike():
+    texts = [" ".join(f"{letter}{i}" for i in range(100_000)).encode() for letter in "xy"]
+    assert wf.likeness(*map(wf.fingerprint, texts)) < 0.05

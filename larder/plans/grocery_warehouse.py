@@ -2,8 +2,8 @@
 
 Order of work, with each layer written before the next reads it:
 
-1. the ten clean models are written (replacing earlier versions), and their
-   declared tests run;
+1. the ten clean models are written as a new version, which becomes current
+   once all are there, and their declared tests run;
 2. the dimensions are built from the *written* clean tables into a new version
    folder and tested;
 3. the facts are built from the written dimensions and tested;
@@ -34,8 +34,8 @@ from larder.plans.grocery_audit import dq_mart_report
 from larder.plans.grocery_checks import CLEAN_TESTS, MART_TESTS
 from larder.session import new_run_folder
 from larder.sources import Tables
-from larder.sources.storage import (append_table, current_version, make_current, new_version, publish_views,
-                                    table_path, write_table)
+from larder.sources.layers import Layer
+from larder.sources.storage import append_table, new_version, table_path
 
 RAW_NAMES = ("departments", "aisles", "products", "grocery_orders", "order_products_prior",
              "order_products_train")
@@ -110,23 +110,21 @@ def build_grocery_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root
     With ``database``, its views show the published marts to other sessions.
     """
     version = new_version()
-    for name, df in _clean_models(raw).items():
-        write_table(df, table_path(root, "clean", name))
-    clean = {n: spark.read.parquet(table_path(root, "clean", n)) for n in CLEAN_NAMES}
+    cleaned, published = Layer(spark, root, "clean"), Layer(spark, root, "mart")
+    clean = {name: cleaned.write(df, name, version) for name, df in _clean_models(raw).items()}
+    cleaned.publish(version)
     _test(spark, clean, clean_tests, root, "clean_layer", version)
 
-    folder = f"{table_path(root, 'mart', version)}"
     marts: dict[str, DataFrame] = {}
     for build in (lambda: _dimensions(clean), lambda: _facts(clean, marts)):
         built = build()
         for name, df in built.items():
-            write_table(df, f"{folder}/{name}", sort_by=(df.columns[0],))
-            marts[name] = spark.read.parquet(f"{folder}/{name}")
+            marts[name] = published.write(df, name, version, sort_by=(df.columns[0],))
         _test(spark, marts, [t for t in mart_tests if t.table in built], root, "mart_layer", version)
-    write_table(dq_mart_report(marts), f"{folder}/dq_mart_report", sort_by=("table_name",))
-    make_current(spark, f"{root}/mart", version)
+    published.write(dq_mart_report(marts), "dq_mart_report", version, sort_by=("table_name",))
+    published.publish(version)
     if database:
-        publish_views(spark, database, {n: f"{folder}/{n}" for n in (*MART_NAMES, "dq_mart_report")})
+        published.create_views(database, (*MART_NAMES, "dq_mart_report"))
     tables = [("clean", n, df) for n, df in clean.items()] + [("mart", n, df) for n, df in marts.items()]
     tables.append(("mart", "dq_mart_report", published_mart(spark, root, "dq_mart_report")))
     return union_all(
@@ -137,7 +135,7 @@ def build_grocery_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root
 
 def published_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A mart as the last successful build under ``root`` published it."""
-    return spark.read.parquet(f"{current_version(spark, f'{root}/mart')}/{name}")
+    return Layer(spark, root, "mart").read(name)
 
 
 def grocery_warehouse_build_from_tables(spark: SparkSession, base: str) -> DataFrame:

@@ -18,7 +18,8 @@ from larder.operators.quality import ColumnTest, run_suite, union_all
 from larder.plans import vehicles as v
 from larder.sources.landing import read_csv_as_text
 from larder.sources.raw_landing import raw_table_name
-from larder.sources.storage import append_table, table_path, write_table
+from larder.sources.layers import Layer
+from larder.sources.storage import append_table, new_version, table_path, write_table
 
 VEHICLE_TESTS = (
     *[ColumnTest("clean_vehicles", c, "not_null", severity="warn")
@@ -40,9 +41,9 @@ def build_vehicle_warehouse(spark: SparkSession, csv_paths, root: str,
     raw_path = table_path(root, "raw", raw_name)
     append_table(read_csv_as_text(spark, csv_paths, v.RAW_VEHICLE_COLUMNS, multi_line=True), raw_path)
     raw = spark.read.parquet(raw_path)
-    clean_path = table_path(root, "clean", "clean_vehicles")
-    write_table(v.clean_vehicles(raw), clean_path)
-    clean = spark.read.parquet(clean_path)
+    cleaned, version = Layer(spark, root, "clean"), new_version()
+    clean = cleaned.write(v.clean_vehicles(raw), "clean_vehicles", version)
+    cleaned.publish(version)
 
     views = {
         "cylinders_by_origin": v.cylinders_by_origin(clean),

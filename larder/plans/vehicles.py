@@ -171,27 +171,47 @@ _RULES_SQL = {
     "null_horsepower": "horsepower IS NULL",
 }
 
-DQ_VEHICLE_SUMMARY_SQL = f"""
+
+
+def summary_statement(raw: str, clean: str, percent: str) -> str:
+    """The vehicle summary over two tables or subqueries; ``percent`` rounds ``share`` to two places, ties to even."""
+    return f"""
 SELECT r.n AS row_count_raw, c.n AS row_count_clean, r.n - c.n AS dropped_rows,
-       round_even(CAST(c.null_hp AS DOUBLE) * 100 / nullif(c.n, 0) * 100, 0) / 100
-         AS pct_null_horsepower,
+       {percent.format(share="CAST(c.null_hp AS DOUBLE) * 100 / nullif(c.n, 0)")} AS pct_null_horsepower,
        {", ".join(f"c.{r}" for r in RULES)}
-FROM (SELECT count(*) AS n FROM cars) r,
+FROM (SELECT count(*) AS n FROM {raw}) r,
      (SELECT count(*) AS n, count(*) FILTER (WHERE horsepower IS NULL) AS null_hp,
              {", ".join(f"count(*) FILTER (WHERE {_RULES_SQL[r]}) AS {r}" for r in RULES)}
-      FROM ({CLEAN_VEHICLES_SQL})) c
+      FROM {clean}) c
 """
 
-DQ_VEHICLE_ANOMALIES_SQL = f"""
+
+def anomalies_statement(clean: str) -> str:
+    """The first vehicles that break a rule, over a table or subquery."""
+    return f"""
 SELECT * FROM (
   SELECT *, CASE {" ".join(f"WHEN {_RULES_SQL[r]} THEN '{r}'" for r in ANOMALY_ORDER)} END
     AS dq_issue
-  FROM ({CLEAN_VEHICLES_SQL}))
+  FROM {clean})
 WHERE dq_issue IS NOT NULL
 ORDER BY {", ".join(f"{c} ASC NULLS LAST" for c in (*VEHICLE_COLUMNS, "dq_issue"))}
 LIMIT 50
 """
 
+
+def view_statements(raw: str, clean: str) -> dict[str, str]:
+    """Spark SQL of the vehicle results, to be stored as views over a raw and a clean table."""
+    return {
+        "cylinders_by_origin": f"SELECT origin, avg(cylinders) AS avg_cylinders, count(*) AS n FROM {clean} GROUP BY origin",
+        "dq_vehicle_summary": summary_statement(raw, clean, "rint(({share}) * 100) / 100"),
+        "dq_vehicle_anomalies": anomalies_statement(clean),
+    }
+
+
+DQ_VEHICLE_SUMMARY_SQL = summary_statement("cars", f"({CLEAN_VEHICLES_SQL})", "round_even({share} * 100, 0) / 100")
+
+DQ_VEHICLE_ANOMALIES_SQL = anomalies_statement(f"({CLEAN_VEHICLES_SQL})")
+
 VEHICLE_RULE_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{r}' AS rule, CAST({r} AS BIGINT) AS violations FROM ({DQ_VEHICLE_SUMMARY_SQL})"
     for r in RULES)

@@ -13,13 +13,13 @@ driver. Three write modes cover the jobs:
   Old versions stay until the folder's owner removes them, as readers may
   still be on them.
 
-Views in a database (``publish_views``) let other sessions find tables by name.
+``larder.sources.layers`` versions all tables of a layer together.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,11 @@ def table_path(root: str, layer: str, name: str) -> str:
 
 def write_table(df: DataFrame, path: str, sort_by: Sequence[str] = (),
                 partitions: int | None = None) -> None:
-    """Replace the table at ``path``; with ``sort_by``, store it range-partitioned and sorted."""
+    """Replace the table at ``path``; with ``sort_by``, store it range-partitioned and sorted.
+
+    The old files go before the new ones are complete. Where readers must keep
+    the old table if a write fails, write a new version instead.
+    """
     out = df
     if sort_by:
         out = (out.repartitionByRange(partitions, *sort_by) if partitions
@@ -97,8 +101,8 @@ def new_version() -> str:
     return f"v-{uuid.uuid4().hex[:16]}"
 
 
-def make_current(spark: SparkSession, table_root: str, version: str) -> None:
-    """Point ``_CURRENT`` at a written version.
+def make_current(spark: SparkSession, table_root: str, version: str, pointer: str = "_CURRENT") -> None:
+    """Point the file ``pointer`` at a written version.
 
     The new pointer is written beside the old one and renamed over it, so an
     interruption leaves one of the two, never an empty file.
@@ -110,7 +114,7 @@ def make_current(spark: SparkSession, table_root: str, version: str) -> None:
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    files.rename(fs.makeQualified(source), fs.makeQualified(hadoop.Path(f"{table_root}/_CURRENT")), options)
+    files.rename(fs.makeQualified(source), fs.makeQualified(hadoop.Path(f"{table_root}/{pointer}")), options)
 
 
 def replace_versioned(spark: SparkSession, df: DataFrame, table_root: str) -> str:
@@ -135,13 +139,6 @@ def read_versioned(spark: SparkSession, table_root: str, schema: str | None = No
     return spark.read.parquet(folder)
 
 
-def publish_views(spark: SparkSession, database: str, paths: Mapping[str, str]) -> None:
-    """Point the view ``database.name`` at each stored table, for all sessions of the catalog."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    for name, path in paths.items():
-        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{path}`")
-
-
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from larder.functions import lenient_int, trim_spaces
 from larder.functions.parsing import DECIMAL_SHAPE
 from larder.operators import quality as q
+from larder.operators.dependencies import minimal_dependencies
 from larder.operators.quality import ColumnTest, ThresholdRule
 from larder.operators.staging import stage
 from larder.plans import grocery_clean as gc
@@ -25,6 +26,18 @@ from larder.sources import Tables
 # --------------------------------------------------------------------------
 
 
+def column_dependencies(tables: dict[str, DataFrame]) -> DataFrame:
+    """The minimal rules "these columns determine that one" of each table, tolerating 1% dirty rows."""
+    return q.union_all(minimal_dependencies(df).select(F.lit(name).alias("table_name"), "determinant", "dependent", "violations")
+                       for name, df in tables.items())
+
+
+def column_dependencies_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    """How the clean products and orders could be normalised."""
+    clean = CleanLayer(spark, base)
+    return column_dependencies({"clean_products": clean.products(), "clean_orders": clean.orders()})
+
+
 def check_not_null_from_tables(spark: SparkSession, base: str) -> DataFrame:
     """Line-fact rows whose product key is NULL (unknown products)."""
     return q.check_not_null(Marts(spark, base).fact_order_products(), "product_id")

@@ -6,9 +6,10 @@ URL, if the revisit's validators agree with that response's. The page's
 headers are those of the response, updated by the ones a not-modified answer
 may change.
 
-The search backwards in time runs inside each URL and day. The last response
-of each day is carried to later days, one row per URL and day, so a URL with a
-large part of all captures is spread over as many tasks as it has days.
+The search backwards in time runs inside each URL and slice of time, a day
+unless told otherwise. The last response of each slice is carried to later ones,
+one row per URL and slice, so a URL with a large part of all captures is spread
+over as many tasks as it has slices.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def validators_agree(revisit: Column, response: Column) -> Column:
     return F.coalesce(tag == known_tag, time == known_time, F.lit(False))
 
 
-def resolve_revisits(captures: DataFrame) -> DataFrame:
+def resolve_revisits(captures: DataFrame, time_slice: str = "day") -> DataFrame:
     """One row per revisit of ``captures`` (record_id, url, captured_at, kind, headers).
 
     Columns record_id, canonical_url, captured_at, response_id, verdict and
@@ -57,20 +58,21 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     before. Only a resolved revisit has a response_id and merged headers. kind
     is 'response' or 'revisit'; rows of other kinds, or without a URL or time,
     are ignored. A response captured at the same time counts as earlier, and of
-    several the one with the highest record_id holds.
+    several the one with the highest record_id holds. ``time_slice`` (hour, day,
+    week and so on) changes only how the work is spread.
     """
     known = captures.where(F.col("kind").isin("response", "revisit") & F.col("url").isNotNull() & F.col("captured_at").isNotNull()).select(
         "record_id", canonical_url("url").alias("page"), "captured_at", (F.col("kind") == "revisit").alias("again"),
-        lower_names("headers").alias("headers"), F.to_date("captured_at").alias("day"))
+        lower_names("headers").alias("headers"), F.date_trunc(time_slice, "captured_at").alias("slice"))
     response = F.when(~F.col("again"), F.struct("captured_at", "record_id", "headers"))
     order = F.struct("captured_at", F.coalesce("record_id", F.lit(-2**63)))
-    last_of_day = known.where(~F.col("again")).groupBy("page", "day").agg(F.max_by(F.struct("record_id", "headers"), order).alias("last"))
-    days = known.select("page", "day").distinct().join(last_of_day, ["page", "day"], "left")
-    earlier = Window.partitionBy("page").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = days.select("page", "day", F.last("last", ignorenulls=True).over(earlier).alias("carried"))
-    so_far = Window.partitionBy("page", "day").orderBy("captured_at", "again", "record_id").rowsBetween(Window.unboundedPreceding, 0)
-    same_day = known.withColumn("own", F.last(response, ignorenulls=True).over(so_far)).where("again")
-    found = same_day.join(carried, ["page", "day"]).withColumn(
+    last_of_slice = known.where(~F.col("again")).groupBy("page", "slice").agg(F.max_by(F.struct("record_id", "headers"), order).alias("last"))
+    slices = known.select("page", "slice").distinct().join(last_of_slice, ["page", "slice"], "left")
+    earlier = Window.partitionBy("page").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.select("page", "slice", F.last("last", ignorenulls=True).over(earlier).alias("carried"))
+    so_far = Window.partitionBy("page", "slice").orderBy("captured_at", "again", "record_id").rowsBetween(Window.unboundedPreceding, 0)
+    same_slice = known.withColumn("own", F.last(response, ignorenulls=True).over(so_far)).where("again")
+    found = same_slice.join(carried, ["page", "slice"]).withColumn(
         "from", F.coalesce(F.when(F.col("own").isNotNull(), F.struct("own.record_id", "own.headers")), F.col("carried")))
     agreed = validators_agree(F.col("headers"), F.col("from.headers"))
     verdict = F.when(F.col("from").isNull(), "missing").when(agreed, "resolved").otherwise("changed")
@@ -82,7 +84,9 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         F.when(F.col("verdict") == "resolved", merged).alias("headers"))
 
 
-def restore_pages(captures: DataFrame, body: str = "html") -> DataFrame:
+def restore_pages(captures: DataFrame, body: str = "html", time_slice: str = "day") -> DataFrame:
     """Resolved revisits with the ``body`` of the response that they confirm."""
-    bodies = captures.where("kind = 'response'").select(F.col("record_id").alias("response_id"), body)
-    return resolve_revisits(captures).join(bodies, "response_id", "left")
+    bodies = captures.where("kind = 'response'").select(F.col("record_id").alias("response_id"), body, F.xxhash64("record_id").alias("_place"))
+    # Revisits without a response match nothing; their own ids spread them over all tasks.
+    placed = resolve_revisits(captures, time_slice).withColumn("_place", F.xxhash64(F.coalesce("response_id", "record_id")))
+    return placed.join(bodies, ["response_id", "_place"], "left").drop("_place")

@@ -89,7 +89,8 @@ class TokenLedger:
         fresh = latest.where("now.op <> 'delete'").select(
             "doc_id", "now.source", "now.lang", F.explode(F.arrays_zip(names.alias("version"), F.col("now.counted").alias("tokens"))).alias("c")).select(
             "doc_id", "source", "lang", F.col("c")["version"].alias("version"), F.col("c")["tokens"].alias("tokens"), F.lit(1).alias("sign"))
-        old = self.counts().join(latest.select("doc_id"), "doc_id").withColumn("sign", F.lit(-1))
+        # A semi join moves below the sums, so only entries of changed documents are summed.
+        old = self.counts().join(latest, "doc_id", "left_semi").withColumn("sign", F.lit(-1))
         attempt = f"{batch}-{uuid.uuid4().hex}"
         fresh.unionByName(old).write.parquet(f"{self.folder}/entries/{attempt}")
         signed = self.spark.read.schema(ENTRY).parquet(f"{self.folder}/entries/{attempt}")

@@ -33,9 +33,10 @@ def test_revisits_find_the_latest_response_that_agrees(spark):
         (12, "http://b.org/", at(3), "metadata", None, None, "p"),
     ]
     captures = spark.createDataFrame(rows, CAPTURE)
-    found = {r.record_id: r for r in revisits.restore_pages(captures).collect()}
-    assert {k: (r.verdict, r.response_id, r.html) for k, r in found.items()} == {
-        2: ("resolved", 1, "first"), 3: ("resolved", 1, "first"), 5: ("changed", None, None), 6: ("resolved", 4, "second"),
-        7: ("missing", None, None), 9: ("changed", None, None)}
+    for time_slice in ("hour", "day", "month"):
+        found = {r.record_id: r for r in revisits.restore_pages(captures, time_slice=time_slice).collect()}
+        assert {k: (r.verdict, r.response_id, r.html) for k, r in found.items()} == {
+            2: ("resolved", 1, "first"), 3: ("resolved", 1, "first"), 5: ("changed", None, None), 6: ("resolved", 4, "second"),
+            7: ("missing", None, None), 9: ("changed", None, None)}
     assert found[2].headers == {"etag": '"1"', "date": "d2", "content-type": "text/html", "x": "old"}
     assert revisits.restore_pages(captures.limit(0)).count() == 0

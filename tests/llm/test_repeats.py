@@ -98,3 +98,16 @@ def test_crowded_words_give_the_same_spans(spark, texts):
 
     docs = documents(spark, texts)
     assert covered(repeats.repeated_spans(docs, 51, 2, True)) == covered(repeats.repeated_spans(docs, 51, by_word=True)) != {}
+
+
+def test_removed_bytes_equal_a_count_of_every_passage(spark, small_dir):
+    texts = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    times = Counter(hash(t[i:i + 400]) for t in texts.values() for i in range(len(t) - 399))
+    for r in repeats.repeats_from_tables(spark, small_dir).collect():
+        text, end, kept = texts[r.doc_id], 0, bytearray()
+        for i in range(len(text)):
+            if i + 400 <= len(text) and times[hash(text[i:i + 400])] > 1:
+                end = i + 400
+            if i >= end:
+                kept.append(text[i])
+        assert (r.n_bytes, r.n_removed, r.kept_sha256) == (len(text), len(text) - len(kept), sha256(kept).hexdigest())

@@ -75,19 +75,26 @@ def _keys_or_null(fact: DataFrame, keys, by) -> list[Column]:
 def category_hierarchy_rollup(fact: DataFrame) -> DataFrame:
     """Line and distinct-order totals at every level of department > aisle > product.
 
-    Lines are counted once per order and product. Each level then sums those
-    counts per order from the level below, so an order stands once in every
-    group and distinct orders are plain row counts.
+    Lines are counted once per order and product. Of an order's products, the
+    first in each aisle, each department and overall stands for the order there,
+    so distinct orders of every level are sums over products, and only one row
+    per product is left when the levels are formed.
     """
     keys = ("department_id", "aisle_id", "product_id")
-    per_order = stage(fact.groupBy(*keys, "order_id").agg(F.count(F.lit(1)).alias("lines")))
+    per_order = fact.groupBy(*keys, "order_id").agg(F.count(F.lit(1)).alias("lines"))
+    basket = Window.partitionBy("order_id").orderBy(*keys)
+    starts = {"all": F.row_number().over(basket) == 1}
+    for level, key, above in (("department", "department_id", "all"), ("aisle", "aisle_id", "department")):
+        starts[level] = starts[above] | ~F.lag(key).over(basket).eqNullSafe(F.col(key))
+    starts["product"] = F.lit(True)
+    marked = per_order.select(*keys, "order_id", "lines", *[start.alias(level) for level, start in starts.items()])
+    products = stage(marked.groupBy(*keys).agg(
+        F.sum("lines").alias("lines"), *[F.count_if(F.col(level) & F.col("order_id").isNotNull()).alias(level) for level in starts]))
     parts = []
     for depth, level in ((3, "product"), (2, "aisle"), (1, "department"), (0, "all")):
         by = keys[:depth]
-        if depth < 3:
-            per_order = per_order.groupBy(*by, "order_id").agg(F.sum("lines").alias("lines"))
-        totals = per_order.groupBy(*by).agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
-                                            F.count("order_id").alias("orders"))
+        totals = products.groupBy(*by).agg(*[F.coalesce(F.sum(total), F.lit(0)).alias(name)
+                                             for total, name in (("lines", "lines"), (level, "orders"))])
         parts.append(totals.select(F.lit(level).alias("level"), *_keys_or_null(fact, keys, by),
                                    "lines", "orders"))
     return union_all(parts)
@@ -168,9 +175,8 @@ def product_affinity(lines: DataFrame, min_count: int = 20) -> DataFrame:
     item_orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_item"))
     frequent = item_orders.where(F.col("n_item") >= min_count)
     kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
-    parts = kept.groupBy("order_id").agg(
-        F.ceil(F.count(F.lit(1)) / BASKET_PART).cast("int").alias("parts"))
-    kept = stage(kept.join(parts, "order_id"))
+    size = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
+    kept = stage(kept.select("order_id", "product_id", F.ceil(size / BASKET_PART).cast("int").alias("parts")))
     a = kept.select("order_id", F.pmod(F.hash("product_id"), F.col("parts")).alias("part"),
                     F.col("product_id").alias("product_a"))
     b = kept.select("order_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),

@@ -75,21 +75,20 @@ def _keys_or_null(fact: DataFrame, keys, by) -> list[Column]:
 def category_hierarchy_rollup(fact: DataFrame) -> DataFrame:
     """Line and distinct-order totals at every level of department > aisle > product.
 
-    Lines are counted once per order and product. Of an order's products, the
-    first in each aisle, each department and overall stands for the order there,
-    so distinct orders of every level are sums over products, and only one row
-    per product is left when the levels are formed.
+    Of an order's lines, the first of each product, each aisle, each department
+    and overall stands for the order there, so distinct orders of every level are
+    sums over products, and only one row per product is left when the levels are
+    formed. Lines are sorted within their order and never held in a hash table.
     """
     keys = ("department_id", "aisle_id", "product_id")
-    per_order = fact.groupBy(*keys, "order_id").agg(F.count(F.lit(1)).alias("lines"))
     basket = Window.partitionBy("order_id").orderBy(*keys)
     starts = {"all": F.row_number().over(basket) == 1}
-    for level, key, above in (("department", "department_id", "all"), ("aisle", "aisle_id", "department")):
+    for level, key, above in (("department", "department_id", "all"), ("aisle", "aisle_id", "department"),
+                              ("product", "product_id", "aisle")):
         starts[level] = starts[above] | ~F.lag(key).over(basket).eqNullSafe(F.col(key))
-    starts["product"] = F.lit(True)
-    marked = per_order.select(*keys, "order_id", "lines", *[start.alias(level) for level, start in starts.items()])
+    marked = fact.select(*keys, "order_id", *[start.alias(level) for level, start in starts.items()])
     products = stage(marked.groupBy(*keys).agg(
-        F.sum("lines").alias("lines"), *[F.count_if(F.col(level) & F.col("order_id").isNotNull()).alias(level) for level in starts]))
+        F.count(F.lit(1)).alias("lines"), *[F.count_if(F.col(level) & F.col("order_id").isNotNull()).alias(level) for level in starts]))
     parts = []
     for depth, level in ((3, "product"), (2, "aisle"), (1, "department"), (0, "all")):
         by = keys[:depth]

@@ -1,14 +1,30 @@
 """Plans that must stay cheap on large tables: what is shuffled, broadcast or held in memory."""
 
-from larder.plans import reorder_model
+from larder.plans import grocery_insights, reorder_model
 
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def staged_plans(monkeypatch, module) -> list[str]:
+    """The plans of everything that ``module`` stages from now on."""
+    plans, stage = [], module.stage
+    monkeypatch.setattr(module, "stage", lambda df, *name: plans.append(plan_of(df)) or stage(df, *name))
+    return plans
+
+
 def test_purchases_never_broadcast_order_lines(spark):
     placed = spark.createDataFrame([(1, 7, 1), (2, 7, 0)], "order_id int, user_id int, back int")
     got = reorder_model.purchases(placed, spark.createDataFrame([(1, 5), (1, 5), (2, 5), (2, 6), (9, 6)], "order_id int, product_id int"))
     assert "BroadcastExchange" not in plan_of(got)
     assert sorted(tuple(r) for r in got.collect()) == [(7, 5, 2, 0, 1, 2), (7, 6, 1, 0, 0, 1)]
+
+
+def test_category_rollup_keeps_no_table_of_order_lines_in_memory(spark, monkeypatch):
+    plans = staged_plans(monkeypatch, grocery_insights)
+    fact = spark.createDataFrame([(1, 10, 1, 1), (1, 10, 1, 1), (1, 11, 1, 1), (2, 10, 1, 1), (None, 10, 1, 1)],
+                                 "order_id int, product_id int, aisle_id int, department_id int")
+    got = {(r.level, r.product_id): (r.lines, r.orders) for r in grocery_insights.category_hierarchy_rollup(fact).collect()}
+    assert got == {("product", 10): (4, 2), ("product", 11): (1, 1), ("aisle", None): (5, 2), ("department", None): (5, 2), ("all", None): (5, 2)}
+    assert not [line for plan in plans for line in plan.splitlines() if "Aggregate(keys=[" in line and "order_id" in line.split("]")[0]]

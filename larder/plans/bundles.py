@@ -3,6 +3,10 @@
 A frequent-pattern tree is grown in parallel for groups of products, each from
 the baskets that hold them, so no task needs all baskets and no set of products
 is listed that isn't frequent.
+
+Each two products of a bundle are together at least as often as the bundle. So
+pairs are counted first, and a product that isn't often together with two others
+leaves the baskets before the trees are grown.
 """
 
 from __future__ import annotations
@@ -19,19 +23,33 @@ MIN_ORDERS = 10
 MIN_PER_THOUSAND = 1
 
 
+def _baskets(bought: DataFrame, products: DataFrame) -> DataFrame:
+    """Per order with three or more of ``products``, those that it holds (items), in order."""
+    items = F.array_sort(F.collect_list("product_id")).alias("items")
+    return bought.join(products, "product_id", "left_semi").groupBy("order_id").agg(items).where(F.size("items") > 2).select("items")
+
+
+def paired_products(baskets: DataFrame, least: int) -> DataFrame:
+    """The product_id that are in ``least`` or more of ``baskets`` (items, each once and in order) with each of two or more others."""
+    first = baskets.select("items", F.posexplode("items").alias("at", "a"))
+    pairs = first.select("a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("b"))
+    often = pairs.groupBy("a", "b").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    return often.select(F.explode(F.array("a", "b")).alias("product_id")).groupBy("product_id").count().where("count > 1").select("product_id")
+
+
 def product_bundles(lines: DataFrame, min_orders: int = MIN_ORDERS, min_per_thousand: float = MIN_PER_THOUSAND) -> DataFrame:
     """Every set of three or more products that are together in enough orders, with support and lift.
 
     Enough is at least ``min_orders`` and ``min_per_thousand`` of a thousand
-    orders. Products below that can't be in such a set and leave the baskets
+    orders. Products and pairs below that can't be in such a set and are left out
     first. Repeated lines count once.
     """
     bought = stage(lines.where("order_id is not null and product_id is not null").select("order_id", "product_id").distinct(), "baskets")
     orders = bought.agg(F.count_distinct("order_id")).first()[0]
     least = max(min_orders, -(-orders * min_per_thousand // 1000))
     counts = stage(bought.groupBy("product_id").agg(F.count("*").alias("n")).where(F.col("n") >= least), "frequent-products")
-    baskets = bought.join(counts, "product_id", "left_semi").groupBy("order_id").agg(F.collect_list("product_id").alias("items")).where(F.size("items") > 2)
-    baskets = stage(baskets.select("items"), "frequent-baskets")
+    baskets = _baskets(bought, counts)
+    baskets = stage(_baskets(bought, stage(paired_products(baskets, least), "paired-products")), "frequent-baskets")
     # Half an order below the limit: the share is turned back into a whole number of baskets, rounded up.
     share = min(1.0, (least - 0.5) / max(1, baskets.count()))
     sets = FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets.where(F.size("items") > 2)

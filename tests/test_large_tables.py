@@ -1,6 +1,6 @@
 """Plans that must stay cheap on large tables: what is shuffled, broadcast or held in memory."""
 
-from larder.plans import grocery_insights, reorder_model
+from larder.plans import bundles, grocery_insights, reorder_model
 
 
 def plan_of(df) -> str:
@@ -21,6 +21,11 @@ def test_purchases_never_broadcast_order_lines(spark):
     assert sorted(tuple(r) for r in got.collect()) == [(7, 5, 2, 0, 1, 2), (7, 6, 1, 0, 0, 1)]
 
 
+def test_products_without_two_frequent_partners_leave_the_baskets(spark):
+    baskets = spark.createDataFrame([([1, 2, 3],), ([1, 2, 3],), ([1, 4, 5],), ([1, 4, 6],), ([7],), ([],)], "items array<int>")
+    assert sorted(r.product_id for r in bundles.paired_products(baskets, 2).collect()) == [1, 2, 3]
+
+
 def test_category_rollup_keeps_no_table_of_order_lines_in_memory(spark, monkeypatch):
     plans = staged_plans(monkeypatch, grocery_insights)
     fact = spark.createDataFrame([(1, 10, 1, 1), (1, 10, 1, 1), (1, 11, 1, 1), (2, 10, 1, 1), (None, 10, 1, 1)],

@@ -1,5 +1,6 @@
 """Plans that must stay cheap on large tables: what is shuffled, broadcast or held in memory."""
 
+from larder.operators import dependencies
 from larder.plans import bundles, grocery_insights, reorder_model
 
 
@@ -26,6 +27,26 @@ def test_products_without_two_frequent_partners_leave_the_baskets(spark):
     assert sorted(r.product_id for r in bundles.paired_products(baskets, 2).collect()) == [1, 2, 3]
 
 
+def test_rules_that_break_often_are_not_counted_in_all_rows(spark, monkeypatch):
+    counted, count = [], dependencies.violations
+    monkeypatch.setattr(dependencies, "violations", lambda digests, rules, *share: counted.append((share, list(rules))) or count(digests, rules, *share))
+    table = spark.range(4000).selectExpr("id div 4 AS a", "id div 40 AS b", "id % 4 AS c")
+    got = {(tuple(r.determinant), r.dependent, r.violations) for r in dependencies.minimal_dependencies(table).collect()}
+    assert got == {(("a",), "b", 0)}
+    broken = ((0,), 2)  # a -> c
+    assert [share for share, rules in counted if broken in rules] == [(dependencies.SHARES[0],)]
+    assert count(dependencies.column_digests(table), [broken]) == {0: 3000}
+
+
+def test_shares_of_a_rule_add_up_to_its_violations(spark):
+    digests = dependencies.column_digests(spark.range(3000).selectExpr("id % 500 AS a", "IF(id < 20, -1, id % 500) AS b"))
+    rules = [((0,), 1), ((1,), 0)]
+    whole = dependencies.violations(digests, rules)
+    assert whole == {0: 20, 1: 19}
+    assert dependencies.holding(digests, rules, 19) == {rules[1]: 19}
+    assert dependencies.holding(digests, rules, 20) == {rules[0]: 20, rules[1]: 19}
+
+
 def test_category_rollup_keeps_no_table_of_order_lines_in_memory(spark, monkeypatch):
     plans = staged_plans(monkeypatch, grocery_insights)
     fact = spark.createDataFrame([(1, 10, 1, 1), (1, 10, 1, 1), (1, 11, 1, 1), (2, 10, 1, 1), (None, 10, 1, 1)],

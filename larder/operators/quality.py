@@ -116,12 +116,13 @@ def orphan_count(child: DataFrame, child_key: Column, parent: DataFrame,
     """Child rows whose key is NULL or matches no parent key, as ``m0``.
 
     Written as an anti join, which keeps NULL keys (they match nothing) and
-    never multiplies rows, unlike a left join filtered on NULL.
+    never multiplies rows, unlike a left join filtered on NULL. Child rows are
+    counted per key first, so a key that many rows share is joined once.
     """
     keys = parent.select(parent_key.alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    probe = child.select(child_key.alias("_fk"))
+    probe = child.groupBy(child_key.alias("_fk")).agg(F.count(F.lit(1)).alias("_rows"))
     return (probe.join(keys, F.col("_fk") == F.col("_pk"), "left_anti")
-            .agg(F.count(F.lit(1)).cast("double").alias("m0")))
+            .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("double").alias("m0")))
 
 
 def check_row_count(raw: DataFrame, clean: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -234,9 +235,9 @@ def run_suite(tables: dict[str, DataFrame], tests: Sequence[ColumnTest]) -> Data
         if t.kind == "unique":
             failures = check_unique(tables[t.table], t.column).agg(F.count(F.lit(1)).alias("failures"))
         elif t.kind == "relationships":
-            failures = (check_relationships(tables[t.table], t.column, tables[t.to_table],
-                                            t.to_column)
-                        .agg(F.count(F.lit(1)).alias("failures")))
+            child = tables[t.table].where(F.col(t.column).isNotNull())
+            failures = orphan_count(child, F.col(t.column), tables[t.to_table],
+                                    F.col(t.to_column)).withColumnRenamed("m0", "failures")
         else:
             continue
         parts.append(failures.select(F.lit(t.table).alias("table_name"),

@@ -1,6 +1,7 @@
 """Plans that must stay cheap on large tables: what is shuffled, broadcast or held in memory."""
 
 from larder.operators import dependencies
+from larder.operators.quality import orphan_count
 from larder.plans import bundles, grocery_insights, reorder_model
 
 
@@ -54,3 +55,11 @@ def test_category_rollup_keeps_no_table_of_order_lines_in_memory(spark, monkeypa
     got = {(r.level, r.product_id): (r.lines, r.orders) for r in grocery_insights.category_hierarchy_rollup(fact).collect()}
     assert got == {("product", 10): (4, 2), ("product", 11): (1, 1), ("aisle", None): (5, 2), ("department", None): (5, 2), ("all", None): (5, 2)}
     assert not [line for plan in plans for line in plan.splitlines() if "Aggregate(keys=[" in line and "order_id" in line.split("]")[0]]
+
+
+def test_orphans_are_joined_once_per_key(spark):
+    child, parent = (spark.createDataFrame([(k,) for k in keys], "k int") for keys in ([1, 1, 2, 3, 3, 3, None, None], [1, 2, 2, None]))
+    found = orphan_count(child, child.k, parent, parent.k)
+    assert "partial_count(1)" in plan_of(found).split("LeftAnti")[1]
+    assert found.collect() == [(5.0,)]
+    assert orphan_count(child.limit(0), child.k, parent, parent.k).collect() == [(0.0,)]

@@ -18,7 +18,10 @@ from larder.sources.storage import write_table
 def fact_priced_sales(lines: DataFrame, checkouts: DataFrame, history: DataFrame) -> DataFrame:
     """One row per product of an order, with its time and the department, price and start of the version then valid."""
     placed = checkouts.select("order_id", "ordered_at").distinct()
-    sales = stage(lines.select("order_id", "product_id").distinct().join(placed, "order_id", "left"), "sales")
+    # One row per order is shuffled, once: the join finds it in place if both ids have one type. A set leaves out NULL, a struct keeps it.
+    line_id, placed_id = (df.schema["order_id"].dataType for df in (lines, placed))
+    orders = lines.groupBy(F.col("order_id").cast(placed_id).alias("order_id")).agg(F.collect_set(F.struct("product_id")).alias("products"))
+    sales = stage(orders.join(placed, "order_id", "left").select(F.col("order_id").cast(line_id), F.inline("products"), "ordered_at"), "sales")
     return join_valid_version(sales, history.withColumn("version_from", F.col("valid_from")), "product_id", "ordered_at",
                               ("department_id", "unit_price", "version_from"))
 

@@ -2,7 +2,7 @@
 
 from larder.operators import dependencies
 from larder.operators.quality import orphan_count
-from larder.plans import bundles, grocery_insights, reorder_model
+from larder.plans import bundles, grocery_insights, grocery_revenue, reorder_model
 
 
 def plan_of(df) -> str:
@@ -63,3 +63,15 @@ def test_orphans_are_joined_once_per_key(spark):
     assert "partial_count(1)" in plan_of(found).split("LeftAnti")[1]
     assert found.collect() == [(5.0,)]
     assert orphan_count(child.limit(0), child.k, parent, parent.k).collect() == [(0.0,)]
+
+
+def test_priced_sales_shuffle_lines_once_before_they_are_stored(spark, monkeypatch):
+    monkeypatch.setattr(grocery_revenue, "join_valid_version", lambda sales, *rest: sales)
+    plans = staged_plans(monkeypatch, grocery_revenue)
+    lines = spark.createDataFrame([(1, 5), (1, 5), (2, 5), (3, 6)], "order_id int, product_id int")
+    placed = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "order_id bigint, ordered_at string")
+    history = spark.createDataFrame([(1,)], "valid_from int")
+    got = grocery_revenue.fact_priced_sales(lines, placed.hint("merge"), history)
+    assert dict(got.dtypes)["order_id"] == "int"
+    assert sorted(((r.order_id, r.product_id, r.ordered_at) for r in got.collect()), key=str) == [(1, 5, "a"), (2, 5, "b"), (3, 6, None)]
+    assert plans[0].count("Exchange hashpartitioning(") == 3  # lines, checkouts for their distinct rows and for the join

@@ -8,8 +8,8 @@ Plan choices for large data:
   take-ordered without a full sort.
 - Hierarchy totals first aggregate at the finest level, then roll the small
   result up, so the line fact is shuffled once.
-- Product pairs use the support threshold to drop rare products *before* the
-  self-join (a pair can only reach ``min_count`` orders if both products do),
+- Product pairs use the support threshold to drop rare products *before* pairs
+  are formed (a pair can only reach ``min_count`` orders if both products do),
   which keeps the exact answer while bounding the pairs emitted per basket.
 """
 
@@ -160,31 +160,25 @@ def product_affinity(lines: DataFrame, min_count: int = 20) -> DataFrame:
     """Product pairs bought together in at least ``min_count`` orders, with
     support, confidence (a to b) and lift.
 
-    Exact: products in fewer than ``min_count`` orders cannot be in such a
-    pair, so they are removed before the self-join on order id. The pairs
-    emitted per basket are those of its frequent products only, each once
-    (``a < b``), and are counted with a map-side partial aggregation. A large
-    basket is paired in parts: each holds some of its products as ``a`` and
-    all of them as ``b``.
+    Exact: a product with fewer than ``min_count`` lines can't be in such a
+    pair, so it is left out of the baskets. Lines are shuffled once, into one row
+    per order with its sorted products, which then yields its pairs in place,
+    each once (``a < b``). They are counted with a map-side partial aggregation.
     """
-    # The basket set feeds four branches below; it is staged once in the
-    # shared checkpoint folder instead of being recomputed by each of them.
-    baskets = stage(lines.select("order_id", "product_id").distinct())
-    n_orders = baskets.agg(F.count_distinct("order_id")).scalar()
-    item_orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_item"))
-    frequent = item_orders.where(F.col("n_item") >= min_count)
-    kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
-    size = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
-    kept = stage(kept.select("order_id", "product_id", F.ceil(size / BASKET_PART).cast("int").alias("parts")))
-    a = kept.select("order_id", F.pmod(F.hash("product_id"), F.col("parts")).alias("part"),
-                    F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                    F.col("product_id").alias("product_b"))
-    pairs = (a.join(b, ["order_id", "part"]).where(F.col("product_a") < F.col("product_b"))
+    # Stored, so that Spark knows the size of this list and need not shuffle the lines to join it.
+    sold = stage(lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
+                 .select("product_id", F.col("product_id").alias("item")))
+    # One row per order, also for those without such products: they count for the support.
+    baskets = stage(lines.select("order_id", "product_id").join(sold, "product_id", "left").select("order_id", "item")
+                    .repartition("order_id").groupBy("order_id").agg(F.sort_array(F.collect_set("item")).alias("items")))
+    n_orders = baskets.agg(F.count("order_id")).scalar()
+    item_orders = stage(baskets.select(F.explode("items").alias("product_id"))
+                        .groupBy("product_id").agg(F.count(F.lit(1)).alias("n_item")))
+    pairs = (basket_pairs(baskets.where(F.col("order_id").isNotNull()))
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("pair_orders"))
              .where(F.col("pair_orders") >= min_count))
-    na = frequent.select(F.col("product_id").alias("product_a"), F.col("n_item").alias("n_a"))
-    nb = frequent.select(F.col("product_id").alias("product_b"), F.col("n_item").alias("n_b"))
+    na = item_orders.select(F.col("product_id").alias("product_a"), F.col("n_item").alias("n_a"))
+    nb = item_orders.select(F.col("product_id").alias("product_b"), F.col("n_item").alias("n_b"))
     joined = pairs.join(na, "product_a").join(nb, "product_b")
     n_ab, n_all = F.col("pair_orders").cast("double"), n_orders.cast("double")
     return joined.select(
@@ -194,6 +188,22 @@ def product_affinity(lines: DataFrame, min_count: int = 20) -> DataFrame:
         (n_ab * n_all / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"))
 
 
+def basket_pairs(baskets: DataFrame) -> DataFrame:
+    """Every two products of each basket (order_id, sorted items) as product_a < product_b.
+
+    A basket of more than ``BASKET_PART`` products is dealt to several tasks,
+    each of which pairs some of them with all that follow.
+    """
+    parts = F.ceil(F.size("items") / BASKET_PART).cast("int")
+    small = baskets.where(parts <= 1).select("items", F.lit(0).alias("part"))
+    large = (baskets.where(parts > 1).select("order_id", "items", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+             .repartition("order_id", "part").select("items", "part"))
+    firsts = small.unionByName(large).select(
+        "items", "part", F.posexplode(F.slice("items", F.col("part") * BASKET_PART + 1, F.lit(BASKET_PART))).alias("at", "product_a"))
+    following = F.slice("items", F.col("part") * BASKET_PART + F.col("at") + 2, F.size("items"))
+    return firsts.select("product_a", F.explode(following).alias("product_b"))
+
+
 def product_reorder_intervals(lines: DataFrame, checkouts: DataFrame) -> DataFrame:
     """Per product, the days that customers let pass before they buy it again.
 

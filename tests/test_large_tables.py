@@ -75,3 +75,11 @@ def test_priced_sales_shuffle_lines_once_before_they_are_stored(spark, monkeypat
     assert dict(got.dtypes)["order_id"] == "int"
     assert sorted(((r.order_id, r.product_id, r.ordered_at) for r in got.collect()), key=str) == [(1, 5, "a"), (2, 5, "b"), (3, 6, None)]
     assert plans[0].count("Exchange hashpartitioning(") == 3  # lines, checkouts for their distinct rows and for the join
+
+
+def test_affinity_forms_pairs_without_joining_order_lines(spark, monkeypatch):
+    plans = staged_plans(monkeypatch, grocery_insights)
+    lines = spark.createDataFrame([(1, 5), (1, 6), (1, 6), (2, 5), (2, 6), (3, 7), (None, 5), (None, 6)], "order_id int, product_id int")
+    got = grocery_insights.product_affinity(lines, min_count=2)
+    assert not [plan for plan in [*plans, plan_of(got)] if "Join [order_id" in plan]
+    assert [(r.product_a, r.product_b, r.pair_orders, r.support) for r in got.collect()] == [(5, 6, 2, 2 / 3)]

@@ -7,7 +7,7 @@ Two shapes of result:
 - *metric reports*: long tables of ``(table_name, check_name, is_critical,
   metric_value, description)`` rows. A table's metrics are computed by **one**
   aggregation over **one** scan, then turned into rows, so adding a metric
-  never adds a pass over the data. Only checks that need a join or a grouping
+  never adds a pass over the data. Only checks that need a grouping
   of their own (orphans, repeated keys) run as separate plans.
 """
 
@@ -115,14 +115,15 @@ def orphan_count(child: DataFrame, child_key: Column, parent: DataFrame,
                  parent_key: Column) -> DataFrame:
     """Child rows whose key is NULL or matches no parent key, as ``m0``.
 
-    Written as an anti join, which keeps NULL keys (they match nothing) and
-    never multiplies rows, unlike a left join filtered on NULL. Child rows are
-    counted per key first, so a key that many rows share is joined once.
+    Both tables are counted together per key in one aggregation. A join would
+    hold the keys of each side in a table of its own and sort them as well.
+    Child rows are counted before they are shuffled, so a key that many rows
+    share costs no more than any other.
     """
-    keys = parent.select(parent_key.alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    probe = child.groupBy(child_key.alias("_fk")).agg(F.count(F.lit(1)).alias("_rows"))
-    return (probe.join(keys, F.col("_fk") == F.col("_pk"), "left_anti")
-            .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("double").alias("m0")))
+    keys = child.select(child_key.alias("_key"), F.lit(1).alias("_rows"), F.lit(False).alias("_known")).union(
+        parent.select(parent_key.alias("_pk"), F.lit(0), F.lit(True)).where(F.col("_pk").isNotNull()))
+    totals = keys.groupBy("_key").agg(F.sum("_rows").alias("_rows"), F.max("_known").alias("_known"))
+    return totals.agg(F.coalesce(F.sum(F.when(~F.col("_known"), F.col("_rows"))), F.lit(0)).cast("double").alias("m0"))
 
 
 def check_row_count(raw: DataFrame, clean: DataFrame, tolerance: float = 0.01) -> DataFrame:

@@ -60,7 +60,9 @@ def test_category_rollup_keeps_no_table_of_order_lines_in_memory(spark, monkeypa
 def test_orphans_are_joined_once_per_key(spark):
     child, parent = (spark.createDataFrame([(k,) for k in keys], "k int") for keys in ([1, 1, 2, 3, 3, 3, None, None], [1, 2, 2, None]))
     found = orphan_count(child, child.k, parent, parent.k)
-    assert "partial_count(1)" in plan_of(found).split("LeftAnti")[1]
+    plan = plan_of(found)
+    assert "Join" not in plan and "Sort" not in plan
+    assert "partial_sum(_rows" in plan.split("Exchange hashpartitioning(_key")[1]
     assert found.collect() == [(5.0,)]
     assert orphan_count(child.limit(0), child.k, parent, parent.k).collect() == [(0.0,)]
 

@@ -29,6 +29,8 @@ from larder.sources import Tables
 
 # Products of a basket that are paired with all the others in one task.
 BASKET_PART = 1_000
+# Product pairs that one task counts in memory before they are shuffled.
+TASK_PAIRS = 10_000_000
 
 
 def top_reordered_products(fact: DataFrame, products_dim: DataFrame, k: int = 10) -> DataFrame:
@@ -191,15 +193,16 @@ def product_affinity(lines: DataFrame, min_count: int = 20) -> DataFrame:
 def basket_pairs(baskets: DataFrame) -> DataFrame:
     """Every two products of each basket (order_id, sorted items) as product_a < product_b.
 
-    A basket of more than ``BASKET_PART`` products is dealt to several tasks,
-    each of which pairs some of them with all that follow.
+    Baskets are dealt to as many tasks as their pairs need, so that each can count
+    its pairs in memory. A basket of more than ``BASKET_PART`` products goes to
+    several tasks, each of which pairs some of them with all that follow.
     """
-    parts = F.ceil(F.size("items") / BASKET_PART).cast("int")
-    small = baskets.where(parts <= 1).select("items", F.lit(0).alias("part"))
-    large = (baskets.where(parts > 1).select("order_id", "items", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
-             .repartition("order_id", "part").select("items", "part"))
-    firsts = small.unionByName(large).select(
-        "items", "part", F.posexplode(F.slice("items", F.col("part") * BASKET_PART + 1, F.lit(BASKET_PART))).alias("at", "product_a"))
+    size = F.size("items").cast("bigint")
+    n_pairs = baskets.agg(F.coalesce(F.sum(size * (size - 1)), F.lit(0))).first()[0] // 2
+    last = F.greatest(F.ceil(size / BASKET_PART).cast("int") - 1, F.lit(0))
+    firsts = (baskets.select("order_id", "items", F.explode(F.sequence(F.lit(0), last)).alias("part"))
+              .repartition(n_pairs // TASK_PAIRS + 1, "order_id", "part")
+              .select("items", "part", F.posexplode(F.slice("items", F.col("part") * BASKET_PART + 1, F.lit(BASKET_PART))).alias("at", "product_a")))
     following = F.slice("items", F.col("part") * BASKET_PART + F.col("at") + 2, F.size("items"))
     return firsts.select("product_a", F.explode(following).alias("product_b"))
 

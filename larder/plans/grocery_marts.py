@@ -134,17 +134,25 @@ def dim_users(details: DataFrame, prior_lines: DataFrame,
 
     One row per user with a prior-set order. Order figures come from prior
     orders; line figures from every order joined to the prior lines.
+
+    Lines travel as one row per order with its set of products, and products as
+    sets per user. Both are combined before they are shuffled, and no set is
+    larger than the product list, however many lines an order or a user has.
     """
     per_user_orders = (details.where(F.col("eval_set") == "prior")
                        .groupBy("user_id")
                        .agg(F.count_distinct("order_id").alias("total_orders"),
                             F.avg("days_since_prior_order").alias("mean_gap")))
+    baskets = prior_lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("reordered").alias("reorders"), F.collect_set("product_id").alias("products"))
+    first = F.coalesce(F.col("at"), F.lit(0)) == 0  # an order's counts stand on each of its products
     per_user_lines = (details.select("order_id", "user_id")
-                      .join(prior_lines.select("order_id", "product_id", "reordered"), "order_id")
+                      .join(baskets, "order_id")
+                      .select("user_id", "lines", "reorders", F.posexplode_outer("products").alias("at", "product_id"))
                       .groupBy("user_id")
-                      .agg(F.count(F.lit(1)).alias("lines"),
-                           F.count_distinct("product_id").alias("products"),
-                           F.sum("reordered").alias("reorders")))
+                      .agg(F.sum(F.when(first, F.col("lines"))).alias("lines"),
+                           F.size(F.collect_set("product_id")).alias("products"),
+                           F.sum(F.when(first, F.col("reorders"))).alias("reorders")))
     joined = per_user_orders.join(per_user_lines, "user_id", "left")
     lines = F.coalesce(F.col("lines"), F.lit(0)).cast("bigint")
     products = F.coalesce(F.col("products"), F.lit(0)).cast("bigint")

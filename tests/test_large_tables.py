@@ -2,7 +2,7 @@
 
 from larder.operators import dependencies
 from larder.operators.quality import orphan_count
-from larder.plans import bundles, grocery_insights, grocery_revenue, reorder_model
+from larder.plans import bundles, grocery_insights, grocery_marts, grocery_revenue, reorder_model
 
 
 def plan_of(df) -> str:
@@ -85,3 +85,19 @@ def test_affinity_forms_pairs_without_joining_order_lines(spark, monkeypatch):
     got = grocery_insights.product_affinity(lines, min_count=2)
     assert not [plan for plan in [*plans, plan_of(got)] if "Join [order_id" in plan]
     assert [(r.product_a, r.product_b, r.pair_orders, r.support) for r in got.collect()] == [(5, 6, 2, 2 / 3)]
+
+
+DETAILS = "order_id int, user_id int, eval_set string, order_dow int, order_hour_of_day int, days_since_prior_order double"
+
+
+def test_customer_figures_combine_lines_before_they_are_shuffled(spark):
+    details = spark.createDataFrame([(1, 7, "prior", 0, 8, 2.0), (2, 7, "prior", 0, 8, 4.0), (2, 7, "prior", 0, 8, 4.0), (3, 7, "train", 0, 8, None),
+                                     (4, 8, "prior", 0, 8, None), (5, 9, "prior", 0, 8, None)], DETAILS)
+    lines = spark.createDataFrame([(1, 10, 0), (1, 10, 1), (1, 11, None), (2, 10, 1), (2, None, 1), (3, 12, 0), (4, None, None), (6, 13, 1), (None, 13, 1)],
+                                  "order_id int, product_id int, reordered int")
+    users = grocery_marts.dim_users(details, lines)
+    plan = plan_of(users)
+    assert "partial_collect_set(product_id" in plan.split("Exchange hashpartitioning(order_id")[-1]
+    assert "hashpartitioning(user_id" in plan and ", product_id" not in "".join(part.split(")")[0] for part in plan.split("hashpartitioning(")[1:])
+    got = users.select("user_id", "total_orders", "total_products_ordered", "unique_products_ordered", "loyalty_tier")
+    assert sorted(tuple(r) for r in got.collect()) == [(7, 2, 8, 3, "loyal"), (8, 1, 1, 0, "exploratory"), (9, 1, 0, 0, "exploratory")]

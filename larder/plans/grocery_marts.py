@@ -211,6 +211,27 @@ def fact_order_products(lines: DataFrame, products_dim: DataFrame, details: Data
                          "time_id", "add_to_cart_order", "reordered")
 
 
+def sorted_fact_order_products(lines: DataFrame, products_dim: DataFrame, details: DataFrame,
+                               known_users: DataFrame, time_dim: DataFrame) -> DataFrame:
+    """The rows of ``fact_order_products``, range-partitioned and sorted on order_id.
+
+    Orders and lines go through one range shuffle together and meet where they
+    are stored. Joining first and sorting then would shuffle every line twice.
+    """
+    key = F.struct(F.col("dim_user_id").alias("user_id"), "time_id")
+    orders = _keyed_orders(details, known_users, time_dim).where(F.col("order_id").isNotNull()).select("order_id", key.alias("_order"))
+    prods = products_dim.select(F.col("product_id").alias("dim_product_id"), "aisle_id", "department_id")
+    keyed = lines.join(prods, F.col("product_id") == F.col("dim_product_id"), "left").select(
+        "order_id", F.col("dim_product_id").alias("product_id"), "aisle_id", "department_id", "add_to_cart_order", "reordered")
+    both = keyed.unionByName(orders, allowMissingColumns=True).repartitionByRange("order_id")
+    matches = F.collect_list("_order").over(Window.partitionBy("order_id"))
+    return (both.withColumn("_matches", matches).where(F.col("_order").isNull())
+            .withColumn("_match", F.explode_outer("_matches"))
+            .select("order_id", "product_id", "aisle_id", "department_id", "_match.user_id", "_match.time_id",
+                    "add_to_cart_order", "reordered")
+            .sortWithinPartitions("order_id"))
+
+
 def fact_orders_basket_size(orders: DataFrame, prior_lines: DataFrame,
                             train_lines: DataFrame) -> DataFrame:
     """Order fact with an arithmetic time key and line counts per line set."""

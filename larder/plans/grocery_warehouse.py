@@ -82,8 +82,8 @@ def _facts(clean: dict[str, DataFrame], dims: dict[str, DataFrame]) -> dict[str,
     lines = clean["clean_order_products_prior"].unionByName(clean["clean_order_products_train"])
     return {
         "fact_orders": gm.fact_orders(details, clean["order_sequence"], users, dims["dim_time"]),
-        "fact_order_products": gm.fact_order_products(lines, dims["dim_products"], details, users,
-                                                      dims["dim_time"]),
+        "fact_order_products": gm.sorted_fact_order_products(lines, dims["dim_products"], details, users,
+                                                             dims["dim_time"]),
     }
 
 
@@ -119,7 +119,9 @@ def build_grocery_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root
     for build in (lambda: _dimensions(clean), lambda: _facts(clean, marts)):
         built = build()
         for name, df in built.items():
-            marts[name] = published.write(df, name, version, sort_by=(df.columns[0],))
+            # The line fact comes sorted; sorting it here would shuffle all lines again.
+            sort_by = () if name == "fact_order_products" else (df.columns[0],)
+            marts[name] = published.write(df, name, version, sort_by=sort_by)
         _test(spark, marts, [t for t in mart_tests if t.table in built], root, "mart_layer", version)
     published.write(dq_mart_report(marts), "dq_mart_report", version, sort_by=("table_name",))
     published.publish(version)

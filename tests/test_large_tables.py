@@ -101,3 +101,19 @@ def test_customer_figures_combine_lines_before_they_are_shuffled(spark):
     assert "hashpartitioning(user_id" in plan and ", product_id" not in "".join(part.split(")")[0] for part in plan.split("hashpartitioning(")[1:])
     got = users.select("user_id", "total_orders", "total_products_ordered", "unique_products_ordered", "loyalty_tier")
     assert sorted(tuple(r) for r in got.collect()) == [(7, 2, 8, 3, "loyal"), (8, 1, 1, 0, "exploratory"), (9, 1, 0, 0, "exploratory")]
+
+
+def test_sorted_line_fact_shuffles_lines_once(spark):
+    details = spark.createDataFrame([(n, n % 5, "prior", 0, n % 3, None) for n in range(40)] + [(3, 3, "prior", 0, 0, None), (3, 77, "prior", 9, 0, None),
+                                                                                                (None, 1, "prior", 0, 0, None)], DETAILS)
+    lines = spark.createDataFrame([(n % 50, n % 7, n, n % 2) for n in range(300)] + [(3, 1, 1, 0), (3, 1, 1, 0), (None, 1, 1, 0), (4, None, 1, None)],
+                                  "order_id int, product_id int, add_to_cart_order int, reordered int")
+    products = spark.createDataFrame([(1, 1, 1), (1, 1, 2), (2, 5, None), (3, 5, 6)], "product_id int, aisle_id int, department_id int")
+    times = spark.createDataFrame([(1, 0, 0), (2, 0, 1)], "time_id int, order_dow int, order_hour_of_day int")
+    given = lines, products, details, spark.createDataFrame([(u,) for u in range(4)], "user_id int"), times
+    fact, joined = grocery_marts.sorted_fact_order_products(*given), grocery_marts.fact_order_products(*given)
+    assert "Exchange rangepartitioning(order_id" in plan_of(fact) and "Exchange hashpartitioning(order_id" not in plan_of(fact)
+    assert fact.schema.simpleString() == joined.schema.simpleString()
+    assert sorted(map(repr, fact.collect())) == sorted(map(repr, joined.collect()))
+    ids = [r.order_id for r in fact.collect()]
+    assert ids == sorted(ids, key=lambda i: -1 if i is None else i)
